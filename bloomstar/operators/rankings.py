@@ -53,24 +53,38 @@ def top_products(fact_with_category: DataFrame, n: int = 10, by: str = "units")
     )
 
 
-def top_customers_by_country(star: DataFrame, dim_cust: DataFrame, n: int = 10) -> DataFrame:
-    """Per country, the n customers with the most revenue within it.
+def top_n_per_group(df: DataFrame, group: str, order: list, n: int, salt_buckets: int = 64,
+                    rank_col: str = "rank") -> DataFrame:
+    """The first n rows of each ``group`` under the total order ``order``, ranked 1..n.
 
-    Sales are first reduced to one row per (country, customer); the ranking
-    window then runs over that small table, partitioned by country.
+    Two rounds so that no task sorts a whole group (one country may hold a
+    third of all customers): rows are first ranked inside (group, salt)
+    sub-groups, where the salt is a hash of the row, keeping n per
+    sub-group; the final ranking runs on at most n * salt_buckets rows per
+    group.  Exact, because every row of the true top n is also in the top n
+    of its own sub-group.  ``order`` must be a total order (ties broken).
     """
-    per_customer = (
-        star.where(F.col("customer_id").isNotNull())
-        .groupBy("country", "customer_id")
-        .agg(F.sum("total_sales").cast(SUM_TYPE).alias("total_sales"))
-    )
-    w = Window.partitionBy("country").orderBy(F.desc("total_sales"), F.asc("customer_id"))
-    ranked = (
-        per_customer.withColumn("rank_in_country", F.row_number().over(w))
-        .where(F.col("rank_in_country") <= n)
-    )
-    named = ranked.join(dim_cust.select("customer_id", "name"), "customer_id", "left")
-    return named.select(
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets))
+    salted = df.withColumn("_salt", salt)
+    first = Window.partitionBy(group, "_salt").orderBy(*order)
+    kept = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= n).drop("_r", "_salt")
+    final = Window.partitionBy(group).orderBy(*order)
+    return kept.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= n)
+
+
+def top_customers_by_country(fact: DataFrame, dim_cust: DataFrame, n: int = 10) -> DataFrame:
+    """Per customer country, the n customers with the most revenue within it.
+
+    Sales are summed per customer before the customer dimension is joined
+    (country depends on the customer only), so the join sees one row per
+    customer instead of one per order line; unknown customers get a NULL
+    country, which is a group of its own.
+    """
+    per_customer = customer_revenue(fact).join(
+        dim_cust.select("customer_id", "country", "name"), "customer_id", "left")
+    ranked = top_n_per_group(per_customer, "country", [F.desc("total_sales"), F.asc("customer_id")], n,
+                             rank_col="rank_in_country")
+    return ranked.select(
         "country", F.col("rank_in_country").cast("int").alias("rank_in_country"),
         "customer_id", "name", "total_sales",
     )

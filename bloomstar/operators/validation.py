@@ -65,9 +65,37 @@ def coerce_submissions(submissions: DataFrame) -> DataFrame:
 
 
 def check_required(c: Column) -> Column:
+    """Present and not empty (after trimming, for the text fields)."""
     return c.isNotNull() & (c != F.lit(""))
 
 
+def check_length(c: Column, limit: int) -> Column:
+    """At most ``limit`` characters (code points, as typed after trimming)."""
+    return F.length(c) <= F.lit(limit)
+
+
+def check_positive(c: Column) -> Column:
+    """Strictly above zero; NaN counts as above, as in Spark and Python."""
+    return c > F.lit(0)
+
+
+def check_date(text: Column) -> Column:
+    """The untrimmed date text names a real date."""
+    return parse_date(text).isNotNull()
+
+
+def check_storable(quantity: Column, price_cents: Column) -> Column:
+    """Fits the web-order table: a 32-bit quantity and a positive decimal(18,2) price.
+
+    The table's NOT NULL and CHECK constraints are not enforced by Parquet,
+    so they are enforced here, before writing.
+    """
+    return (
+        quantity.between(INT32_MIN, INT32_MAX)
+        & price_cents.isNotNull() & (price_cents > 0) & (price_cents < F.lit(MAX_STORED_PRICE))
+    )
+
+
 def check_cents(price: Column, price_exact: Column) -> Column:
     """True when the price is a whole number of cents.
 
@@ -112,20 +140,15 @@ def error_code(strict_cents: bool = False) -> Column:
     t = {c: F.col(f"_t_{c}") for c in TRIMMED_TEXT}
     required = check_required(t["order_id"]) & check_required(t["customer_id"]) & \
         check_required(t["sku"]) & check_required(t["channel"]) & check_required(F.col("order_date"))
-    cents = F.col("_p_cents")
-    storable = (
-        q.between(INT32_MIN, INT32_MAX)
-        & cents.isNotNull() & (cents > 0) & (cents < F.lit(MAX_STORED_PRICE))
-    )
     chain = (
         F.when(q.isNull() | p.isNull(), "malformed")
         .when(~required, "required")
-        .when(F.length(t["order_id"]) > KEY_LIMIT, "order_id_too_long")
-        .when(F.length(t["customer_id"]) > KEY_LIMIT, "customer_id_too_long")
-        .when(F.length(t["sku"]) > KEY_LIMIT, "sku_too_long")
-        .when(F.length(t["channel"]) > CHANNEL_LIMIT, "channel_too_long")
-        .when(q <= 0, "quantity_not_positive")
-        .when(p <= 0, "price_not_positive")
+        .when(~check_length(t["order_id"], KEY_LIMIT), "order_id_too_long")
+        .when(~check_length(t["customer_id"], KEY_LIMIT), "customer_id_too_long")
+        .when(~check_length(t["sku"], KEY_LIMIT), "sku_too_long")
+        .when(~check_length(t["channel"], CHANNEL_LIMIT), "channel_too_long")
+        .when(~check_positive(q), "quantity_not_positive")
+        .when(~check_positive(p), "price_not_positive")
     )
     if strict_cents:
         chain = chain.when(~check_cents(p, F.col("_p_exact")), "price_not_cents")
@@ -133,7 +156,7 @@ def error_code(strict_cents: bool = False) -> Column:
         chain.when(d.isNull(), "bad_date")
         .when(~F.col("_known_customer"), "unknown_customer")
         .when(~F.col("_known_sku"), "unknown_sku")
-        .when(~storable, "not_storable")
+        .when(~check_storable(q, F.col("_p_cents")), "not_storable")
     )
 
 

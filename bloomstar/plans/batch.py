@@ -133,12 +133,14 @@ def published_model(spark: SparkSession, warehouse: str) -> str | None:
     return current_version(spark, f"{warehouse}/model")
 
 
-def stored_star(spark: SparkSession, version_dir: str) -> DataFrame:
+def stored_star(spark: SparkSession, version_dir: str, with_customers: bool = True) -> DataFrame:
     """The enriched fact rebuilt from stored tables of one model version."""
     fact = spark.read.parquet(f"{version_dir}/fact_orders")
     dim_p = spark.read.parquet(f"{version_dir}/dim_products")
-    dim_c = spark.read.parquet(f"{version_dir}/dim_customers")
-    return m.with_customer(m.with_product(fact, dim_p), dim_c)
+    enriched = m.with_product(fact, dim_p)
+    if not with_customers:
+        return enriched
+    return m.with_customer(enriched, spark.read.parquet(f"{version_dir}/dim_customers"))
 
 
 def full_refresh_run(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
@@ -154,7 +156,7 @@ def full_refresh_run(spark: SparkSession, source_dir: str, warehouse: str) -> Da
                   f"{warehouse}/quality/dq_report")
 
     def write_dashboard(spark_: SparkSession, version_dir: str) -> None:
-        replace_table(dashboard_tables(stored_star(spark_, version_dir)).coalesce(1),
+        replace_table(dashboard_tables(stored_star(spark_, version_dir, with_customers=False)).coalesce(1),
                       f"{version_dir}/kpi_dashboard")
 
     version_dir, _ = refresh_star_model(spark, model, warehouse, {"kpi_dashboard": write_dashboard})

@@ -186,7 +186,8 @@ def top_products_by_revenue(spark, source_dir):
 
 
 def kpi_by_country(spark, source_dir):
-    return k.kpi_by_country(_model(spark, source_dir).star)
+    mdl = _model(spark, source_dir)
+    return k.kpi_by_country(mdl.fact, mdl.dim_customers)
 
 
 def kpi_by_month_channel(spark, source_dir):
@@ -194,12 +195,13 @@ def kpi_by_month_channel(spark, source_dir):
 
 
 def kpi_cells(spark, source_dir):
-    return k.kpi_cells(_model(spark, source_dir).star)
+    mdl = _model(spark, source_dir)
+    return k.kpi_cells(mdl.fact_with_product, mdl.dim_customers)
 
 
 def top_customers_by_country(spark, source_dir):
     mdl = _model(spark, source_dir)
-    return r.top_customers_by_country(mdl.star, mdl.dim_customers)
+    return r.top_customers_by_country(mdl.fact, mdl.dim_customers)
 
 
 # -- slicing ----------------------------------------------------------------------
@@ -239,9 +241,13 @@ def sliced_kpi_summary(spark, source_dir, **params):
 
 
 def kpi_dashboard(spark, source_dir, start=None, end=None, channels=None, categories=None, countries=None):
-    """The nine dashboard panels under optional filters (none by default)."""
-    star = s.slice_sales(_model(spark, source_dir).star, start, end, channels, categories, countries)
-    return rp.dashboard_tables(star)
+    """The nine dashboard panels under optional filters (none by default).
+
+    The customer dimension is joined only when a country filter needs it.
+    """
+    mdl = _model(spark, source_dir)
+    base = mdl.star if countries is not None else mdl.fact_with_product
+    return rp.dashboard_tables(s.slice_sales(base, start, end, channels, categories, countries))
 
 
 # -- batch jobs that write ---------------------------------------------------------
@@ -338,9 +344,7 @@ def sales_forecast_next_month(spark, source_dir):
 
 
 def customer_value_clusters(spark, source_dir):
-    fact = _model(spark, source_dir).fact
-    fresh_work_dir(spark, "checkpoints")  # makes sure a checkpoint folder is set
-    return seg.customer_value_clusters(fact)
+    return seg.customer_value_clusters(_model(spark, source_dir).fact)
 
 
 # -- streams ------------------------------------------------------------------------------

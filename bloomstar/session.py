@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files once their DataFrame is no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -28,24 +30,25 @@ def build_session(master: str | None = None, app_name: str = "bloomstar",
     return builder.getOrCreate()
 
 
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``; also makes it the RDD checkpoint dir.
 
-    On a cluster this must be set (to a folder every executor can reach).  In
-    local mode, when it is unset, a fresh local folder is created and set.
+    On a cluster this setting must name a folder every executor can reach.
+    Only in local mode, when it is unset, a fresh local folder stands in.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-        root = tempfile.mkdtemp(prefix="bloomstar-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/rdd")
-    return root.rstrip("/")
+        root = _LOCAL_FALLBACK.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="bloomstar-"))
+    root = root.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{root}/rdd")
+    return root
 
 
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:

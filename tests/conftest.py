@@ -15,12 +15,9 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="bloomstar-tests-")
-    session = build_session("local[4]", conf={
-        "spark.sql.shuffle.partitions": "4",
-        "spark.checkpoint.dir": scratch,
-        "spark.sql.adaptive.enabled": "true",
-    })
+    # spark.checkpoint.dir is kept when the environment sets it; otherwise
+    # the library falls back to a fresh local folder (local mode only).
+    session = build_session("local[4]", conf={"spark.sql.shuffle.partitions": "4"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
