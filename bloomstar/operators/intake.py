@@ -66,3 +66,23 @@ def recent_orders(web_orders: DataFrame, n: int = 10) -> DataFrame:
 def list_orders(web_orders: DataFrame) -> DataFrame:
     """Every stored row, newest id first."""
     return web_orders.select(*WEB_ORDER_COLUMNS).orderBy(F.desc("id"))
+
+
+def repeated_submissions(submissions: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Forms whose fields equal those of the form just before them in seq order.
+
+    Double submissions (a form sent twice) show up as a form identical to
+    its predecessor under a new seq.  Each form gets its dense position in
+    seq order (the bucketed numbering of ``assign_ids``, so no single task
+    orders the whole table) and is joined to the form one position earlier.
+    One row per repeat: seq, previous_seq and the order_id as typed.
+    """
+    cols = fields or ["order_id", "customer_id", "sku", "quantity", "unit_price", "order_date", "channel"]
+    numbered = assign_ids(submissions.select("seq", *cols), 0).withColumnRenamed("id", "_pos")
+    prev = numbered.select(*[F.col(c).alias(f"_prev_{c}") for c in cols],
+                           F.col("seq").alias("previous_seq"), (F.col("_pos") + 1).alias("_pos"))
+    same = [F.col(c).eqNullSafe(F.col(f"_prev_{c}")) for c in cols]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    return numbered.join(prev, "_pos").where(cond).select("seq", "previous_seq", "order_id")

@@ -162,3 +162,47 @@ def dq_lines_lost_from_fact(order_lines: DataFrame, products: DataFrame) -> Data
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_lines"),
         F.coalesce(F.sum("s"), F.lit(0)).cast("decimal(38,2)").alias("lost_sales"),
     )
+
+
+def _near_miss(order_lines: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Orphan keys of the lines that equal a known key after trimming and case folding."""
+    from bloomstar.functions import strip_text
+
+    line_keys = order_lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n_lines"))
+    orphans = line_keys.join(keys, key, "left_anti")
+    folded_known = keys.select(F.col(key).alias("matched_key"),
+                               F.lower(strip_text(key)).alias("_folded"))
+    return orphans.withColumn("_folded", F.lower(strip_text(key))).join(folded_known, "_folded").select(
+        F.lit(key).alias("key_type"), F.col(key).alias("raw_key"), "matched_key",
+        F.col("n_lines").cast("bigint").alias("n_lines"))
+
+
+def dq_near_miss_keys(order_lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Orphan customer ids and skus that match a known key once trimmed and case-folded.
+
+    They explain orphans that are typing variants of a real key (``c000000007``,
+    `` SKU00000012``) rather than unknown buyers or products.  Lines are
+    counted per key before any join, so only distinct orphan keys are joined.
+    One row per (key_type, raw_key, matched_key) with the lines carrying it.
+    """
+    return _near_miss(order_lines, customer_keys(customers), "customer_id").unionByName(
+        _near_miss(order_lines, sku_keys(products), "sku"))
+
+
+def channel_variants(order_lines: DataFrame) -> DataFrame:
+    """Channel spellings grouped by their folded form (trimmed, lower case, no inner spaces).
+
+    One row per exact channel value: canonical (the folded form), channel,
+    n_lines, and n_variants, the number of spellings sharing the folded form,
+    so a reviewer sees which values the exact-text breakdowns split apart.
+    """
+    from bloomstar.functions import strip_text
+
+    from pyspark.sql import Window
+
+    per_value = order_lines.groupBy("channel").agg(F.count("*").alias("n_lines"))
+    folded = F.regexp_replace(F.lower(strip_text("channel")), r"\s+", "")
+    # The window runs over one row per distinct spelling, not over lines.
+    return per_value.select(
+        folded.alias("canonical"), "channel", F.col("n_lines").cast("bigint").alias("n_lines"),
+        F.count("*").over(Window.partitionBy(folded)).cast("bigint").alias("n_variants"))

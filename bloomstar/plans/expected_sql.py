@@ -325,9 +325,40 @@ SELECT sku, CAST(units AS DOUBLE) AS approx_units FROM u
 WHERE units >= 0.01 * (SELECT SUM(quantity) FROM fact_orders)"""
 
 
+_FOLD = "lower(trim({k}, (SELECT w FROM ws)))"
+DQ_NEAR_MISS_KEYS = f"""WITH ws AS (SELECT {_WS} AS w),
+ck AS (SELECT DISTINCT customer_id FROM customer_master WHERE customer_id IS NOT NULL),
+sk AS (SELECT DISTINCT sku FROM product_master WHERE sku IS NOT NULL),
+oc AS (SELECT customer_id, COUNT(*) AS n FROM order_lines WHERE customer_id IS NOT NULL
+       AND customer_id NOT IN (SELECT customer_id FROM ck) GROUP BY customer_id),
+os AS (SELECT sku, COUNT(*) AS n FROM order_lines WHERE sku IS NOT NULL
+       AND sku NOT IN (SELECT sku FROM sk) GROUP BY sku)
+SELECT 'customer_id' AS key_type, oc.customer_id AS raw_key, ck.customer_id AS matched_key,
+       CAST(oc.n AS BIGINT) AS n_lines
+FROM oc JOIN ck ON {_FOLD.format(k="oc.customer_id")} = {_FOLD.format(k="ck.customer_id")}
+UNION ALL
+SELECT 'sku', os.sku, sk.sku, CAST(os.n AS BIGINT)
+FROM os JOIN sk ON {_FOLD.format(k="os.sku")} = {_FOLD.format(k="sk.sku")}"""
+
+CHANNEL_VARIANTS = f"""WITH ws AS (SELECT {_WS} AS w),
+v AS (SELECT channel, COUNT(*) AS n_lines FROM order_lines GROUP BY channel),
+c AS (SELECT *, regexp_replace(lower(trim(channel, (SELECT w FROM ws))), '\\s+', '', 'g') AS canonical FROM v)
+SELECT canonical, channel, CAST(n_lines AS BIGINT) AS n_lines,
+       CAST(COUNT(*) OVER (PARTITION BY canonical) AS BIGINT) AS n_variants FROM c"""
+
+REPEATED_SUBMISSIONS = """
+WITH p AS (SELECT *, row_number() OVER (ORDER BY seq) AS pos FROM order_submissions)
+SELECT b.seq, a.seq AS previous_seq, b.order_id
+FROM p b JOIN p a ON b.pos = a.pos + 1
+WHERE b.order_id IS NOT DISTINCT FROM a.order_id AND b.customer_id IS NOT DISTINCT FROM a.customer_id
+  AND b.sku IS NOT DISTINCT FROM a.sku AND b.quantity IS NOT DISTINCT FROM a.quantity
+  AND b.unit_price IS NOT DISTINCT FROM a.unit_price AND b.order_date IS NOT DISTINCT FROM a.order_date
+  AND b.channel IS NOT DISTINCT FROM a.channel"""
+
+
 def by_query() -> dict[str, str]:
     """Query name -> statement, for every query that has one."""
     return {name.lower(): sql for name, sql in globals().items()
             if name.isupper() and isinstance(sql, str) and not name.startswith("_")
             and name not in {"MODEL", "LINE_COLS", "SUMS", "MARGINS", "SLICE_WHERE", "VALIDATED",
-                             "UNICODE_WHITESPACE"}}
+                             "UNICODE_WHITESPACE", "_FOLD"}}

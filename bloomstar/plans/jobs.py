@@ -132,6 +132,17 @@ def dq_lines_lost_from_fact(spark, source_dir):
                                      read_export(spark, source_dir, "product_master"))
 
 
+def dq_near_miss_keys(spark, source_dir):
+    """Orphan keys that are case or spacing variants of a known key."""
+    mdl = _model(spark, source_dir)
+    return q.dq_near_miss_keys(mdl.order_lines, mdl.customers, mdl.products)
+
+
+def channel_variants(spark, source_dir):
+    """Channel spellings grouped by their folded form."""
+    return q.channel_variants(read_export(spark, source_dir, "order_lines"))
+
+
 def data_quality_review(spark, source_dir):
     """Every raw-data check as one count per check, zeros included."""
     mdl = _model(spark, source_dir)
@@ -313,6 +324,11 @@ def assign_intake_ids(spark, source_dir):
     return io.assign_ids(accepted, base).select("seq", "id")
 
 
+def repeated_submissions(spark, source_dir):
+    """Forms identical to the form just before them (double submissions)."""
+    return io.repeated_submissions(read_export(spark, source_dir, "order_submissions"))
+
+
 def recent_orders(spark, source_dir):
     return io.recent_orders(read_export(spark, source_dir, "intake_log"))
 
