@@ -26,15 +26,16 @@ def assign_ids(rows: DataFrame, start_after: "Column | int", order_by: str = "se
     the high bits of ``order_by``; each bucket's size is counted (a tiny
     aggregate), a running sum over the bucket counts gives each bucket's
     offset, and a row_number partitioned by bucket gives the rank inside it.
-    ``order_by`` must be unique.
+    ``order_by`` must be unique.  ``rows`` is read twice (counts and ranks);
+    pass stored or checkpointed rows when they are expensive to compute.
     """
     base = F.lit(start_after) if isinstance(start_after, int) else start_after
     bucketed = rows.withColumn("_bucket", F.shiftright(F.col(order_by), ID_BUCKET_BITS))
     counts = bucketed.groupBy("_bucket").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     ranked = bucketed.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_by)))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
         ranked.join(offsets, "_bucket")
         .withColumn("id", (base + F.col("_offset") + F.col("_rank")).cast("bigint"))

@@ -24,7 +24,7 @@ from bloomstar.operators import slicing as s
 from bloomstar.operators import validation as v
 from bloomstar.plans import batch
 from bloomstar.plans.intake import validate
-from bloomstar.session import fresh_work_dir
+from bloomstar.session import checkpoint_root, fresh_work_dir
 from bloomstar.sources.exports import export_path, read_export
 
 
@@ -319,7 +319,9 @@ def known_skus(spark, source_dir):
 
 def assign_intake_ids(spark, source_dir):
     """(seq, id) for accepted forms, continuing after the largest stored id."""
-    accepted = v.accepted_rows(_validated(spark, source_dir))
+    checkpoint_root(spark)
+    # Validation runs once: the numbering reads the accepted rows twice.
+    accepted = v.accepted_rows(_validated(spark, source_dir)).checkpoint()
     base = io.max_stored_id(read_export(spark, source_dir, "intake_log"))
     return io.assign_ids(accepted, base).select("seq", "id")
 
