@@ -24,7 +24,9 @@ from bloomstar.operators.quality import dq_report
 from bloomstar.operators.reports import dashboard_tables
 from bloomstar.sources.exports import read_export, with_columns_of
 from bloomstar.sources.schemas import CUSTOMER_MASTER, ORDER_LINES, PRODUCT_MASTER
-from bloomstar.sources.storage import current_version, new_version_name, publish_version, replace_table
+from bloomstar.sources.storage import (
+    current_version, new_version_name, publish_version, replace_table, write_table,
+)
 
 RAW_EXPORTS = {
     "order_lines": ORDER_LINES,
@@ -41,9 +43,14 @@ def raw_table_path(warehouse: str, name: str) -> str:
     return f"{warehouse}/raw/{name}"
 
 
-def reload_raw(df: DataFrame, path: str) -> None:
-    """Replace one raw table with ``df`` as a whole (no dedup, no cleaning)."""
-    replace_table(df, path)
+def reload_raw(df: DataFrame, table: str, mode: str = "recreate") -> None:
+    """Replace one raw table with ``df`` as a whole (no dedup, no cleaning).
+
+    ``recreate`` drops and recreates the table from the declared schema;
+    ``truncate`` keeps the table's definition and reloads its rows.
+    ``table`` is a folder path or a catalog table name.
+    """
+    write_table(df, table, mode)
 
 
 def load_raw_tables(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:

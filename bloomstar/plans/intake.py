@@ -17,25 +17,32 @@ from bloomstar.operators import model as m
 from bloomstar.operators import validation as v
 from bloomstar.sources.exports import empty_like
 from bloomstar.sources.schemas import WEB_ORDERS
-from bloomstar.sources.storage import new_version_name, path_exists
+from bloomstar.sources.storage import (
+    append_table, new_version_name, read_table, recreate_empty_table, table_exists,
+)
 
 
-def reset_intake(spark: SparkSession, table_path: str) -> DataFrame:
-    """Drop the web-order table if present and recreate it empty; returns its contents."""
-    empty_like(spark, WEB_ORDERS).write.mode("overwrite").parquet(table_path)
-    return read_web_orders(spark, table_path)
+def reset_intake(spark: SparkSession, table: str) -> DataFrame:
+    """Drop the web-order table if present and recreate it empty; returns its contents.
+
+    ``table`` is a folder path or a catalog table name.  The next append
+    numbers ids from 1.
+    """
+    recreate_empty_table(spark, table, WEB_ORDERS)
+    return read_web_orders(spark, table)
 
 
-def read_web_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    if not path_exists(spark, table_path):
+def read_web_orders(spark: SparkSession, table: str) -> DataFrame:
+    if not table_exists(spark, table):
         return empty_like(spark, WEB_ORDERS)
-    return spark.read.schema(WEB_ORDERS).parquet(table_path)
+    df = read_table(spark, table, WEB_ORDERS)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in WEB_ORDERS.fields])
 
 
-def append_orders(rows: DataFrame, table_path: str) -> None:
+def append_orders(rows: DataFrame, table: str) -> None:
     """Append typed web-order rows.  A repeated order_id is allowed."""
-    rows.select(*[F.col(f.name).cast(f.dataType) for f in WEB_ORDERS.fields]) \
-        .write.mode("append").parquet(table_path)
+    append_table(rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in WEB_ORDERS.fields]),
+                 table)
 
 
 def current_dimension_keys(customers: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,11 +59,12 @@ def validate(submissions: DataFrame, customers: DataFrame, products: DataFrame,
 
 def intake_batch_load(spark: SparkSession, submissions: DataFrame, customers: DataFrame,
                       products: DataFrame, table_path: str, rejects_path: str, work_dir: str,
-                      strict_cents: bool = False) -> DataFrame:
+                      strict_cents: bool = False, created_at=None) -> DataFrame:
     """Validate ``submissions``, append accepted rows, store rejects; returns the appended rows.
 
     ids continue after the largest stored id, following seq order among the
-    accepted forms; created_at is the form's received_at.
+    accepted forms.  created_at is the form's received_at unless a Column is
+    given (``operators.intake.stamp_created_at()`` stamps the insert time).
     """
     staged = f"{work_dir}/validated-{new_version_name()}"
     validated = validate(submissions, customers, products, strict_cents)
@@ -66,8 +74,9 @@ def intake_batch_load(spark: SparkSession, submissions: DataFrame, customers: Da
 
     base = read_web_orders(spark, table_path).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     accepted = ops.assign_ids(v.accepted_rows(stored), int(base))
-    append_orders(ops.to_web_orders(accepted), table_path)
-    v.rejected_rows(stored).write.mode("append").parquet(rejects_path)
+    append_orders(ops.to_web_orders(accepted, created_at if created_at is not None else "received_at"),
+                  table_path)
+    append_table(v.rejected_rows(stored), rejects_path)
     return read_web_orders(spark, table_path).where(F.col("id") > F.lit(int(base)))
 
 

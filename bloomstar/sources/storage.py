@@ -78,3 +78,64 @@ def publish_version(spark: SparkSession, root: str, version_name: str) -> None:
 def replace_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as the whole content of the Parquet table at ``path``."""
     df.write.mode("overwrite").parquet(path)
+
+
+# -- tables by path or by catalog name ------------------------------------------
+#
+# A table argument is either a folder path (anything with '/' or a scheme) or
+# a name in the session catalog (``db.table`` or ``table``).
+
+
+def is_catalog_table(table: str) -> bool:
+    return "/" not in table and ":" not in table
+
+
+def table_exists(spark: SparkSession, table: str) -> bool:
+    if is_catalog_table(table):
+        return bool(spark.catalog.tableExists(table))
+    return path_exists(spark, table)
+
+
+def read_table(spark: SparkSession, table: str, schema=None) -> DataFrame:
+    if is_catalog_table(table):
+        return spark.table(table)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table)
+
+
+def write_table(df: DataFrame, table: str, mode: str = "recreate") -> None:
+    """Replace a table's rows.
+
+    ``recreate`` drops the table and creates it from ``df``'s schema;
+    ``truncate`` keeps the existing definition (columns, types, location)
+    and replaces only its rows, matching columns by name.
+    """
+    spark = df.sparkSession
+    if mode not in ("recreate", "truncate"):
+        raise ValueError(f"unknown mode {mode!r}")
+    if mode == "truncate" and table_exists(spark, table):
+        existing = read_table(spark, table).schema
+        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in existing.fields])
+        if is_catalog_table(table):
+            df.write.insertInto(table, overwrite=True)
+            return
+    if is_catalog_table(table):
+        df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    else:
+        df.write.mode("overwrite").parquet(table)
+
+
+def append_table(df: DataFrame, table: str) -> None:
+    if is_catalog_table(table):
+        df.write.mode("append").format("parquet").saveAsTable(table)
+    else:
+        df.write.mode("append").parquet(table)
+
+
+def recreate_empty_table(spark: SparkSession, table: str, schema) -> None:
+    """Drop ``table`` if present and create it empty with ``schema``."""
+    if is_catalog_table(table):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, source="parquet", schema=schema)
+    else:
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(table)

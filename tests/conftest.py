@@ -17,7 +17,10 @@ def data_dir(name: str) -> str:
 def spark():
     # spark.checkpoint.dir is kept when the environment sets it; otherwise
     # the library falls back to a fresh local folder (local mode only).
-    session = build_session("local[4]", conf={"spark.sql.shuffle.partitions": "4"})
+    session = build_session("local[4]", conf={
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="bloomstar-warehouse-"),
+    })
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
