@@ -104,9 +104,10 @@ def write_star_model(spark: SparkSession, model: m.StarModel, version_dir: str)
     replace_table(m.dim_products(stg_p), paths["dim_products"])
     dim_p = spark.read.parquet(paths["dim_products"])
     fact = m.with_order_month(m.fact_orders(stg_o, dim_p))
-    # Range-partition by month then order id: big months spread over several
-    # tasks and each task writes few month folders, so file counts stay bounded.
-    (fact.repartitionByRange("order_month", "order_id")
+    # Rebalance by month: rows of a month go to the same tasks, so each task
+    # writes few month folders, and adaptive execution splits a big month
+    # into advisory-size partitions and merges small ones (no sampling pass).
+    (fact.hint("rebalance", "order_month")
      .write.mode("overwrite").partitionBy("order_month").parquet(paths["fact_orders"]))
     return paths
 

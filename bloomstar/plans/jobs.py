@@ -269,10 +269,9 @@ def load_raw_tables(spark, source_dir, warehouse=None):
 
 
 def refresh_star_model(spark, source_dir, warehouse=None):
-    """Rebuild and publish staging, dimensions and fact; returns the stored fact."""
+    """Rebuild and publish staging, dimensions and fact from the exports; returns the stored fact."""
     wh = warehouse or fresh_work_dir(spark, "warehouse")
-    batch.load_raw_tables(spark, source_dir, wh).collect()
-    _, fact = batch.refresh_star_model(spark, batch.read_raw(spark, wh), wh)
+    _, fact = batch.refresh_star_model(spark, _model(spark, source_dir), wh)
     return fact
 
 
