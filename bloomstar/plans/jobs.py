@@ -90,44 +90,54 @@ def star_orders(spark, source_dir):
 # -- data quality --------------------------------------------------------------
 
 def dq_duplicate_orders(spark, source_dir):
+    """Order ids carried by more than one line, with the line count."""
     return q.dq_duplicate_orders(read_export(spark, source_dir, "order_lines"))
 
 
 def dq_null_counts(spark, source_dir):
+    """NULL count of each of the seven order-line columns."""
     return q.dq_null_counts(read_export(spark, source_dir, "order_lines"))
 
 
 def dq_invalid_amounts(spark, source_dir):
+    """Order lines with a zero or negative quantity or unit price."""
     return q.dq_invalid_amounts(read_export(spark, source_dir, "order_lines"))
 
 
 def dq_orphan_customers(spark, source_dir):
+    """Order lines whose customer id is in no customer export row."""
     return q.dq_orphan_customers(read_export(spark, source_dir, "order_lines"),
                                  read_export(spark, source_dir, "customer_master"))
 
 
 def dq_orphan_skus(spark, source_dir):
+    """Order lines whose sku is in no product export row."""
     return q.dq_orphan_skus(read_export(spark, source_dir, "order_lines"),
                             read_export(spark, source_dir, "product_master"))
 
 
 def dq_invalid_products(spark, source_dir):
+    """Product rows with a missing sku, category or cost, or a negative cost."""
     return q.dq_invalid_products(read_export(spark, source_dir, "product_master"))
 
 
 def dq_duplicate_customers(spark, source_dir):
+    """Customer ids carried by more than one export row."""
     return q.dq_duplicate_customers(read_export(spark, source_dir, "customer_master"))
 
 
 def dq_duplicate_products(spark, source_dir):
+    """Skus carried by more than one export row."""
     return q.dq_duplicate_products(read_export(spark, source_dir, "product_master"))
 
 
 def dq_invalid_dates(spark, source_dir):
+    """Order lines whose date text is present but not a valid date."""
     return q.dq_invalid_dates(read_export(spark, source_dir, "order_lines"))
 
 
 def dq_lines_lost_from_fact(spark, source_dir):
+    """Staged lines that never reach the fact, and the sales they carry."""
     return q.dq_lines_lost_from_fact(read_export(spark, source_dir, "order_lines"),
                                      read_export(spark, source_dir, "product_master"))
 
@@ -152,65 +162,80 @@ def data_quality_review(spark, source_dir):
 # -- headline figures and breakdowns ---------------------------------------------
 
 def total_sales(spark, source_dir):
+    """Sum of line sales over the fact."""
     return k.total_sales(_model(spark, source_dir).fact)
 
 
 def total_margin(spark, source_dir):
+    """Sum of line margins over the fact, losses included."""
     return k.total_margin(_model(spark, source_dir).fact)
 
 
 def order_count(spark, source_dir):
+    """Distinct order ids in the fact."""
     return k.order_count(_model(spark, source_dir).fact)
 
 
 def average_ticket(spark, source_dir):
+    """Total sales over distinct orders, as a double."""
     return k.average_ticket(_model(spark, source_dir).fact)
 
 
 def kpi_summary(spark, source_dir):
+    """The four headline figures in one row."""
     return k.kpi_summary(_model(spark, source_dir).fact)
 
 
 def sales_by_month(spark, source_dir):
+    """Sales per calendar month, ascending, unknown dates last."""
     return k.sales_by_month(_model(spark, source_dir).fact)
 
 
 def sales_by_channel(spark, source_dir):
+    """Sales per exact channel text."""
     return k.sales_by_channel(_model(spark, source_dir).fact)
 
 
 def margin_by_category(spark, source_dir):
+    """Margin per product category, NULL category included."""
     return k.margin_by_category(_model(spark, source_dir).fact_with_product)
 
 
 def top_customers(spark, source_dir):
+    """The ten customers with the most revenue."""
     mdl = _model(spark, source_dir)
     return r.top_customers(mdl.fact, mdl.dim_customers)
 
 
 def top_products(spark, source_dir):
+    """The ten products with the most units sold."""
     return r.top_products(_model(spark, source_dir).fact_with_product, by="units")
 
 
 def top_products_by_revenue(spark, source_dir):
+    """The ten products with the most sales."""
     return r.top_products(_model(spark, source_dir).fact_with_product, by="revenue")
 
 
 def kpi_by_country(spark, source_dir):
+    """Headline figures per customer country."""
     mdl = _model(spark, source_dir)
     return k.kpi_by_country(mdl.fact, mdl.dim_customers)
 
 
 def kpi_by_month_channel(spark, source_dir):
+    """Headline figures per (month, channel)."""
     return k.kpi_by_month_channel(_model(spark, source_dir).fact)
 
 
 def kpi_cells(spark, source_dir):
+    """Additive (month, channel, category, country) cells for any filter combination."""
     mdl = _model(spark, source_dir)
     return k.kpi_cells(mdl.fact_with_product, mdl.dim_customers)
 
 
 def top_customers_by_country(spark, source_dir):
+    """The ten customers with the most revenue within each country."""
     mdl = _model(spark, source_dir)
     return r.top_customers_by_country(mdl.fact, mdl.dim_customers)
 
@@ -226,28 +251,34 @@ SLICE_COUNTRIES = ["Colombia", None]
 
 
 def filter_dates(spark, source_dir, start="2024-02-01", end="2024-02-29"):
+    """Fact rows in an inclusive date range (February 2024 by default)."""
     return s.filter_dates(_model(spark, source_dir).fact, start, end)
 
 
 def filter_channels(spark, source_dir, channels=("web", "Web", None)):
+    """Fact rows of the chosen channels, exact text; None selects NULL."""
     return s.filter_channels(_model(spark, source_dir).fact, channels)
 
 
 def filter_categories(spark, source_dir, categories=("Bouquet", "Wedding")):
+    """Star rows of the chosen product categories."""
     return s.filter_categories(_model(spark, source_dir).star, categories)
 
 
 def filter_countries(spark, source_dir, countries=("Peru", "Chile", None)):
+    """Star rows of the chosen customer countries; None selects NULL."""
     return s.filter_countries(_model(spark, source_dir).star, countries)
 
 
 def slice_sales(spark, source_dir, start=SLICE_START, end=SLICE_END, channels=SLICE_CHANNELS,
                 categories=SLICE_CATEGORIES, countries=SLICE_COUNTRIES, customer_ids=None, skus=None):
+    """Star rows passing every present filter (a spring 2024 slice by default)."""
     return s.slice_sales(_model(spark, source_dir).star, start, end, channels, categories,
                          countries, customer_ids, skus)
 
 
 def sliced_kpi_summary(spark, source_dir, **params):
+    """The four headline figures over the slice_sales rows."""
     return k.kpi_summary(slice_sales(spark, source_dir, **params))
 
 
@@ -283,35 +314,43 @@ def full_refresh_run(spark, source_dir, warehouse=None):
 # -- intake ---------------------------------------------------------------------------
 
 def coerce_submissions(spark, source_dir):
+    """The numbers the typed quantity and price name, or NULL."""
     return v.coerce_submissions(read_export(spark, source_dir, "order_submissions"))
 
 
 def validate_submissions(spark, source_dir):
+    """The first intake rule each form breaks, with a message."""
     return v.validation_outcomes(_validated(spark, source_dir))
 
 
 def validate_submissions_strict(spark, source_dir):
+    """As validate_submissions, also rejecting prices that are not whole cents."""
     return v.validation_outcomes(_validated(spark, source_dir, strict_cents=True))
 
 
 def accepted_submissions(spark, source_dir):
+    """Cleaned, typed rows of the accepted forms."""
     return v.accepted_rows(_validated(spark, source_dir))
 
 
 def intake_rejects(spark, source_dir):
+    """Rejected forms exactly as received, with the failed rule."""
     return v.rejected_rows(_validated(spark, source_dir))
 
 
 def rejection_summary(spark, source_dir):
+    """Number of forms per validation outcome."""
     return v.rejection_summary(_validated(spark, source_dir))
 
 
 def known_customers(spark, source_dir):
+    """Forms whose trimmed customer id is in the customer dimension."""
     customers = m.customer_keys(m.stg_customers(read_export(spark, source_dir, "customer_master")))
     return v.known_customers(read_export(spark, source_dir, "order_submissions"), customers)
 
 
 def known_skus(spark, source_dir):
+    """Forms whose trimmed sku is in the product dimension."""
     skus = m.sku_keys(m.stg_products(read_export(spark, source_dir, "product_master")))
     return v.known_skus(read_export(spark, source_dir, "order_submissions"), skus)
 
@@ -331,36 +370,44 @@ def repeated_submissions(spark, source_dir):
 
 
 def recent_orders(spark, source_dir):
+    """The ten stored web orders with the highest id, with the display price."""
     return io.recent_orders(read_export(spark, source_dir, "intake_log"))
 
 
 def list_orders(spark, source_dir):
+    """Every stored web order, newest id first."""
     return io.list_orders(read_export(spark, source_dir, "intake_log"))
 
 
 # -- estimates and analytics ------------------------------------------------------------
 
 def approx_order_count(spark, source_dir):
+    """Estimated distinct orders (HyperLogLog++)."""
     return ax.approx_order_count(_model(spark, source_dir).fact)
 
 
 def approx_orders_by_month(spark, source_dir):
+    """Estimated distinct orders per month."""
     return ax.approx_orders_by_month(_model(spark, source_dir).fact)
 
 
 def approx_ticket_quantiles(spark, source_dir):
+    """Median, 90th and 99th percentile of order tickets."""
     return ax.approx_ticket_quantiles(_model(spark, source_dir).fact)
 
 
 def approx_top_products(spark, source_dir):
+    """Products with at least one percent of all units."""
     return ax.approx_top_products(_model(spark, source_dir).fact)
 
 
 def sales_forecast_next_month(spark, source_dir):
+    """Next month's sales per channel and category."""
     return fc.forecast_next_month(_model(spark, source_dir).star)
 
 
 def customer_value_clusters(spark, source_dir):
+    """Customers grouped into value segments by recency, frequency and revenue."""
     return seg.customer_value_clusters(_model(spark, source_dir).fact)
 
 
@@ -388,6 +435,7 @@ def _run_monitor(spark, source_dir, start, read, purpose, work_dir=None):
 
 
 def stream_rejection_counts(spark, source_dir, work_dir=None):
+    """Running count of forms per validation outcome, over the submissions as a stream."""
     from bloomstar.streaming import monitors
 
     return _run_monitor(spark, source_dir, monitors.start_rejection_counts,
@@ -395,6 +443,7 @@ def stream_rejection_counts(spark, source_dir, work_dir=None):
 
 
 def stream_hourly_intake(spark, source_dir, work_dir=None):
+    """Accepted forms, units and sales per hour of arrival time, late forms in their own hour."""
     from bloomstar.streaming import monitors
 
     return _run_monitor(spark, source_dir, monitors.start_hourly_intake,
@@ -402,6 +451,7 @@ def stream_hourly_intake(spark, source_dir, work_dir=None):
 
 
 def stream_running_kpis(spark, source_dir, work_dir=None):
+    """Running totals of accepted forms: forms, distinct orders, units, sales."""
     from bloomstar.streaming import monitors
 
     return _run_monitor(spark, source_dir, monitors.start_running_kpis,
