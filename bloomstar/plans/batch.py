@@ -151,6 +151,22 @@ def stored_star(spark: SparkSession, version_dir: str, with_customers: bool = Tr
     return m.with_customer(enriched, spark.read.parquet(f"{version_dir}/dim_customers"))
 
 
+def published_dashboard(spark: SparkSession, warehouse: str, start=None, end=None, channels=None,
+                        categories=None, countries=None) -> DataFrame:
+    """The dashboard over the published model version, under optional filters.
+
+    Reads the stored fact (partitioned by month, so date bounds skip whole
+    months) and joins the customer dimension only for a country filter.
+    """
+    from bloomstar.operators.slicing import slice_sales
+
+    version_dir = published_model(spark, warehouse)
+    if version_dir is None:
+        raise FileNotFoundError(f"no published model under {warehouse}")
+    star = stored_star(spark, version_dir, with_customers=countries is not None)
+    return dashboard_tables(slice_sales(star, start, end, channels, categories, countries))
+
+
 def full_refresh_run(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
     """Reload raw tables, store the quality report, rebuild the model, publish the dashboard.
 

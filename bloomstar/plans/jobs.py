@@ -28,7 +28,8 @@ from bloomstar.session import checkpoint_root, fresh_work_dir
 from bloomstar.sources.exports import export_path, read_export
 
 
-def _model(spark: SparkSession, source_dir: str) -> m.StarModel:
+def exports_model(spark: SparkSession, source_dir: str) -> m.StarModel:
+    """The lazily built star model over the exports in ``source_dir``."""
     return m.StarModel(
         read_export(spark, source_dir, "order_lines"),
         read_export(spark, source_dir, "customer_master"),
@@ -49,7 +50,7 @@ def _validated(spark: SparkSession, source_dir: str, strict_cents: bool = False)
 
 def stg_orders(spark, source_dir):
     """Order lines with a positive quantity and unit price."""
-    return _model(spark, source_dir).stg_orders
+    return exports_model(spark, source_dir).stg_orders
 
 
 def staging_quarantine(spark, source_dir):
@@ -59,32 +60,32 @@ def staging_quarantine(spark, source_dir):
 
 def stg_products(spark, source_dir):
     """Products with a present, non-negative cost."""
-    return _model(spark, source_dir).stg_products
+    return exports_model(spark, source_dir).stg_products
 
 
 def stg_customers(spark, source_dir):
     """Unfiltered copy of the customer export."""
-    return _model(spark, source_dir).stg_customers
+    return exports_model(spark, source_dir).stg_customers
 
 
 def dim_customers(spark, source_dir):
     """One row per customer; fails on a customer id with conflicting rows."""
-    return _model(spark, source_dir).dim_customers
+    return exports_model(spark, source_dir).dim_customers
 
 
 def dim_products(spark, source_dir):
     """One row per staged product; fails on a sku with conflicting rows."""
-    return _model(spark, source_dir).dim_products
+    return exports_model(spark, source_dir).dim_products
 
 
 def fact_orders(spark, source_dir):
     """The order fact: staged lines with a known product, date, sales, margin."""
-    return _model(spark, source_dir).fact
+    return exports_model(spark, source_dir).fact
 
 
 def star_orders(spark, source_dir):
     """The fact with customer and product attributes."""
-    return _model(spark, source_dir).star
+    return exports_model(spark, source_dir).star
 
 
 # -- data quality --------------------------------------------------------------
@@ -144,7 +145,7 @@ def dq_lines_lost_from_fact(spark, source_dir):
 
 def dq_near_miss_keys(spark, source_dir):
     """Orphan keys that are case or spacing variants of a known key."""
-    mdl = _model(spark, source_dir)
+    mdl = exports_model(spark, source_dir)
     return q.dq_near_miss_keys(mdl.order_lines, mdl.customers, mdl.products)
 
 
@@ -155,7 +156,7 @@ def channel_variants(spark, source_dir):
 
 def data_quality_review(spark, source_dir):
     """Every raw-data check as one count per check, zeros included."""
-    mdl = _model(spark, source_dir)
+    mdl = exports_model(spark, source_dir)
     return q.dq_report(mdl.order_lines, mdl.customers, mdl.products)
 
 
@@ -163,80 +164,80 @@ def data_quality_review(spark, source_dir):
 
 def total_sales(spark, source_dir):
     """Sum of line sales over the fact."""
-    return k.total_sales(_model(spark, source_dir).fact)
+    return k.total_sales(exports_model(spark, source_dir).fact)
 
 
 def total_margin(spark, source_dir):
     """Sum of line margins over the fact, losses included."""
-    return k.total_margin(_model(spark, source_dir).fact)
+    return k.total_margin(exports_model(spark, source_dir).fact)
 
 
 def order_count(spark, source_dir):
     """Distinct order ids in the fact."""
-    return k.order_count(_model(spark, source_dir).fact)
+    return k.order_count(exports_model(spark, source_dir).fact)
 
 
 def average_ticket(spark, source_dir):
     """Total sales over distinct orders, as a double."""
-    return k.average_ticket(_model(spark, source_dir).fact)
+    return k.average_ticket(exports_model(spark, source_dir).fact)
 
 
 def kpi_summary(spark, source_dir):
     """The four headline figures in one row."""
-    return k.kpi_summary(_model(spark, source_dir).fact)
+    return k.kpi_summary(exports_model(spark, source_dir).fact)
 
 
 def sales_by_month(spark, source_dir):
     """Sales per calendar month, ascending, unknown dates last."""
-    return k.sales_by_month(_model(spark, source_dir).fact)
+    return k.sales_by_month(exports_model(spark, source_dir).fact)
 
 
 def sales_by_channel(spark, source_dir):
     """Sales per exact channel text."""
-    return k.sales_by_channel(_model(spark, source_dir).fact)
+    return k.sales_by_channel(exports_model(spark, source_dir).fact)
 
 
 def margin_by_category(spark, source_dir):
     """Margin per product category, NULL category included."""
-    return k.margin_by_category(_model(spark, source_dir).fact_with_product)
+    return k.margin_by_category(exports_model(spark, source_dir).fact_with_product)
 
 
 def top_customers(spark, source_dir):
     """The ten customers with the most revenue."""
-    mdl = _model(spark, source_dir)
+    mdl = exports_model(spark, source_dir)
     return r.top_customers(mdl.fact, mdl.dim_customers)
 
 
 def top_products(spark, source_dir):
     """The ten products with the most units sold."""
-    return r.top_products(_model(spark, source_dir).fact_with_product, by="units")
+    return r.top_products(exports_model(spark, source_dir).fact_with_product, by="units")
 
 
 def top_products_by_revenue(spark, source_dir):
     """The ten products with the most sales."""
-    return r.top_products(_model(spark, source_dir).fact_with_product, by="revenue")
+    return r.top_products(exports_model(spark, source_dir).fact_with_product, by="revenue")
 
 
 def kpi_by_country(spark, source_dir):
     """Headline figures per customer country."""
-    mdl = _model(spark, source_dir)
+    mdl = exports_model(spark, source_dir)
     return k.kpi_by_country(mdl.fact, mdl.dim_customers)
 
 
 def kpi_by_month_channel(spark, source_dir):
     """Headline figures per (month, channel)."""
-    return k.kpi_by_month_channel(_model(spark, source_dir).fact)
+    return k.kpi_by_month_channel(exports_model(spark, source_dir).fact)
 
 
 def kpi_cells(spark, source_dir):
     """Additive (month, channel, category, country) cells for any filter combination."""
-    mdl = _model(spark, source_dir)
+    mdl = exports_model(spark, source_dir)
     return k.kpi_cells(mdl.fact_with_product, mdl.dim_customers)
 
 
 def top_customers_by_country(spark, source_dir):
     """The ten customers with the most revenue within each country."""
-    mdl = _model(spark, source_dir)
+    mdl = exports_model(spark, source_dir)
     return r.top_customers_by_country(mdl.fact, mdl.dim_customers)
 
 
@@ -252,28 +253,28 @@ SLICE_COUNTRIES = ["Colombia", None]
 
 def filter_dates(spark, source_dir, start="2024-02-01", end="2024-02-29"):
     """Fact rows in an inclusive date range (February 2024 by default)."""
-    return s.filter_dates(_model(spark, source_dir).fact, start, end)
+    return s.filter_dates(exports_model(spark, source_dir).fact, start, end)
 
 
 def filter_channels(spark, source_dir, channels=("web", "Web", None)):
     """Fact rows of the chosen channels, exact text; None selects NULL."""
-    return s.filter_channels(_model(spark, source_dir).fact, channels)
+    return s.filter_channels(exports_model(spark, source_dir).fact, channels)
 
 
 def filter_categories(spark, source_dir, categories=("Bouquet", "Wedding")):
     """Star rows of the chosen product categories."""
-    return s.filter_categories(_model(spark, source_dir).star, categories)
+    return s.filter_categories(exports_model(spark, source_dir).star, categories)
 
 
 def filter_countries(spark, source_dir, countries=("Peru", "Chile", None)):
     """Star rows of the chosen customer countries; None selects NULL."""
-    return s.filter_countries(_model(spark, source_dir).star, countries)
+    return s.filter_countries(exports_model(spark, source_dir).star, countries)
 
 
 def slice_sales(spark, source_dir, start=SLICE_START, end=SLICE_END, channels=SLICE_CHANNELS,
                 categories=SLICE_CATEGORIES, countries=SLICE_COUNTRIES, customer_ids=None, skus=None):
     """Star rows passing every present filter (a spring 2024 slice by default)."""
-    return s.slice_sales(_model(spark, source_dir).star, start, end, channels, categories,
+    return s.slice_sales(exports_model(spark, source_dir).star, start, end, channels, categories,
                          countries, customer_ids, skus)
 
 
@@ -287,7 +288,7 @@ def kpi_dashboard(spark, source_dir, start=None, end=None, channels=None, catego
 
     The customer dimension is joined only when a country filter needs it.
     """
-    mdl = _model(spark, source_dir)
+    mdl = exports_model(spark, source_dir)
     base = mdl.star if countries is not None else mdl.fact_with_product
     return rp.dashboard_tables(s.slice_sales(base, start, end, channels, categories, countries))
 
@@ -302,7 +303,7 @@ def load_raw_tables(spark, source_dir, warehouse=None):
 def refresh_star_model(spark, source_dir, warehouse=None):
     """Rebuild and publish staging, dimensions and fact from the exports; returns the stored fact."""
     wh = warehouse or fresh_work_dir(spark, "warehouse")
-    _, fact = batch.refresh_star_model(spark, _model(spark, source_dir), wh)
+    _, fact = batch.refresh_star_model(spark, exports_model(spark, source_dir), wh)
     return fact
 
 
@@ -383,32 +384,32 @@ def list_orders(spark, source_dir):
 
 def approx_order_count(spark, source_dir):
     """Estimated distinct orders (HyperLogLog++)."""
-    return ax.approx_order_count(_model(spark, source_dir).fact)
+    return ax.approx_order_count(exports_model(spark, source_dir).fact)
 
 
 def approx_orders_by_month(spark, source_dir):
     """Estimated distinct orders per month."""
-    return ax.approx_orders_by_month(_model(spark, source_dir).fact)
+    return ax.approx_orders_by_month(exports_model(spark, source_dir).fact)
 
 
 def approx_ticket_quantiles(spark, source_dir):
     """Median, 90th and 99th percentile of order tickets."""
-    return ax.approx_ticket_quantiles(_model(spark, source_dir).fact)
+    return ax.approx_ticket_quantiles(exports_model(spark, source_dir).fact)
 
 
 def approx_top_products(spark, source_dir):
     """Products with at least one percent of all units."""
-    return ax.approx_top_products(_model(spark, source_dir).fact)
+    return ax.approx_top_products(exports_model(spark, source_dir).fact)
 
 
 def sales_forecast_next_month(spark, source_dir):
     """Next month's sales per channel and category."""
-    return fc.forecast_next_month(_model(spark, source_dir).star)
+    return fc.forecast_next_month(exports_model(spark, source_dir).star)
 
 
 def customer_value_clusters(spark, source_dir):
     """Customers grouped into value segments by recency, frequency and revenue."""
-    return seg.customer_value_clusters(_model(spark, source_dir).fact)
+    return seg.customer_value_clusters(exports_model(spark, source_dir).fact)
 
 
 # -- streams ------------------------------------------------------------------------------

@@ -61,3 +61,16 @@ def test_full_refresh_run_publishes_dashboard(spark, scratch_dir):
     assert_same_rows(first, second, "rerun")
     assert_same_rows(first, duck_over(folder).execute(expected_sql.KPI_DASHBOARD).fetchall(), "dashboard")
     assert os.path.isdir(os.path.join(wh, "quality", "dq_report"))
+
+
+def test_published_dashboard_equals_dashboard_over_exports(spark, scratch_dir):
+    from bloomstar.plans import jobs
+
+    folder = data_dir("sf0.001")
+    wh = os.path.join(scratch_dir, "wh")
+    batch.refresh_star_model(spark, jobs.exports_model(spark, folder), wh)
+    params = dict(start="2024-02-01", end="2024-05-31", channels=["web", "store"], countries=["Colombia", None])
+    got = batch.published_dashboard(spark, wh, **params).collect()
+    assert_same_rows(got, jobs.kpi_dashboard(spark, folder, **params).collect(), "published")
+    assert_same_rows(batch.published_dashboard(spark, wh).collect(),
+                     jobs.kpi_dashboard(spark, folder).collect(), "unfiltered")
