@@ -70,11 +70,17 @@ def kpis_by(fact: DataFrame, *keys: "Column | str") -> DataFrame:
 
 
 def sales_by_month(fact: DataFrame) -> DataFrame:
-    """(order_month, total_sales), ascending month, unknown dates last."""
+    """(order_month, total_sales), ascending month, unknown dates last.
+
+    The aggregate runs in parallel; its result has one row per calendar
+    month present, so it is then moved into one partition and sorted there,
+    without a range-partitioning (sampling) pass.
+    """
     return (
         fact.groupBy(order_month("order_date").alias("order_month"))
         .agg(_sales_sum().alias("total_sales"))
-        .orderBy(F.col("order_month").asc_nulls_last())
+        .repartition(1)
+        .sortWithinPartitions(F.col("order_month").asc_nulls_last())
     )
 
 

@@ -55,7 +55,8 @@ def stg_customers(customer_master: DataFrame) -> DataFrame:
 
 # -- dimensions ------------------------------------------------------------
 
-def _one_row_per_key(staged: DataFrame, key: str, attributes: list[str], what: str) -> DataFrame:
+def _one_row_per_key(staged: DataFrame, key: str, attributes: list[str], what: str,
+                     include_null_keys: bool = True) -> DataFrame:
     """Collapse exact repeats to one row per key and fail on conflicting rows.
 
     Non-NULL keys go through one aggregate holding the smallest and largest
@@ -75,6 +76,8 @@ def _one_row_per_key(staged: DataFrame, key: str, attributes: list[str], what: s
         F.raise_error(F.concat(F.lit(f"{what} key appears on conflicting rows: "), F.col(key))),
     ).otherwise(F.col(key))
     keyed = keyed.select(guarded_key.alias(key), *[F.col(f"_lo.{a}").alias(a) for a in attributes])
+    if not include_null_keys:
+        return keyed
     unkeyed = staged.where(F.col(key).isNull()).select(key, *attributes).distinct()
     return keyed.unionByName(unkeyed)
 
@@ -91,14 +94,18 @@ def dimension_conflicts(staged: DataFrame, key: str, attributes: list[str]) -> D
     )
 
 
-def dim_customers(stg: DataFrame) -> DataFrame:
-    """customer_id, name, country, segment; one row per customer."""
-    return _one_row_per_key(stg, "customer_id", CUSTOMER_ATTRIBUTES, "customer_id")
+def dim_customers(stg: DataFrame, include_null_keys: bool = True) -> DataFrame:
+    """customer_id, name, country, segment; one row per customer.
+
+    ``include_null_keys=False`` leaves out rows without a customer id (they
+    can never match a join), which saves a pass when only joins use it.
+    """
+    return _one_row_per_key(stg, "customer_id", CUSTOMER_ATTRIBUTES, "customer_id", include_null_keys)
 
 
-def dim_products(stg: DataFrame) -> DataFrame:
-    """sku, category, cost; one row per staged product."""
-    return _one_row_per_key(stg, "sku", PRODUCT_ATTRIBUTES, "sku")
+def dim_products(stg: DataFrame, include_null_keys: bool = True) -> DataFrame:
+    """sku, category, cost; one row per staged product (see ``dim_customers``)."""
+    return _one_row_per_key(stg, "sku", PRODUCT_ATTRIBUTES, "sku", include_null_keys)
 
 
 def customer_keys(customers: DataFrame) -> DataFrame:
@@ -192,14 +199,24 @@ class StarModel:
     def dim_products(self) -> DataFrame:
         return dim_products(self.stg_products)
 
+    @property
+    def join_products(self) -> DataFrame:
+        """The product dimension without NULL-sku rows, for joins."""
+        return dim_products(self.stg_products, include_null_keys=False)
+
+    @property
+    def join_customers(self) -> DataFrame:
+        """The customer dimension without NULL-id rows, for joins."""
+        return dim_customers(self.stg_customers, include_null_keys=False)
+
     @property
     def fact_with_product(self) -> DataFrame:
-        return fact_with_product(self.stg_orders, self.dim_products)
+        return fact_with_product(self.stg_orders, self.join_products)
 
     @property
     def fact(self) -> DataFrame:
-        return fact_orders(self.stg_orders, self.dim_products)
+        return fact_orders(self.stg_orders, self.join_products)
 
     @property
     def star(self) -> DataFrame:
-        return star_orders(self.stg_orders, self.dim_products, self.dim_customers)
+        return star_orders(self.stg_orders, self.join_products, self.join_customers)

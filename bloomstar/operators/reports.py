@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bloomstar.functions import month_label, order_month
-from bloomstar.session import checkpoint_root
+from bloomstar.session import materialize
 
 VALUE_TYPE = "decimal(38,6)"
 PANELS = [
@@ -33,22 +33,22 @@ def dashboard_tables(fact: DataFrame, top_n: int = 10) -> DataFrame:
       channel, category, customer and sku (partial aggregation first, so a
       hot customer or sku is reduced inside each task).  Its result has one
       row per group -- customers plus skus plus a few hundred -- and is
-      checkpointed, so the five panels built from it read it instead of
-      recomputing it;
+      stored once in the shared checkpoint folder, so the five panels built
+      from it read it instead of recomputing it;
     * one global aggregate gives the KPI panels (label NULL); being a plain
       aggregate it yields a row even for an empty slice (NULL sums and
       ticket, count 0).  The average ticket is the exact decimal quotient
       rounded half up to six places.
     """
     keys = ["order_month", "channel", "category", "customer_id", "sku"]
-    checkpoint_root(fact.sparkSession)
     base = fact.select(
         order_month("order_date").alias("order_month"), "channel", "category", "customer_id", "sku",
         "total_sales", "margin", "quantity")
     cells = base.groupingSets([[k] for k in keys], *keys).agg(
         F.grouping_id(*keys).alias("_set"),
         F.sum("total_sales").alias("s"), F.sum("margin").alias("m"), F.sum("quantity").alias("u"),
-    ).checkpoint()
+    )
+    cells = materialize(cells, "dashboard-cells")
 
     def only(key: str) -> DataFrame:
         # grouping_id has bit (len-1-i) set for every key aggregated away.

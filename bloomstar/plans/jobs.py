@@ -24,7 +24,7 @@ from bloomstar.operators import slicing as s
 from bloomstar.operators import validation as v
 from bloomstar.plans import batch
 from bloomstar.plans.intake import validate
-from bloomstar.session import checkpoint_root, fresh_work_dir
+from bloomstar.session import fresh_work_dir, materialize
 from bloomstar.sources.exports import export_path, read_export
 
 
@@ -205,7 +205,7 @@ def margin_by_category(spark, source_dir):
 def top_customers(spark, source_dir):
     """The ten customers with the most revenue."""
     mdl = exports_model(spark, source_dir)
-    return r.top_customers(mdl.fact, mdl.dim_customers)
+    return r.top_customers(mdl.fact, mdl.join_customers)
 
 
 def top_products(spark, source_dir):
@@ -221,7 +221,7 @@ def top_products_by_revenue(spark, source_dir):
 def kpi_by_country(spark, source_dir):
     """Headline figures per customer country."""
     mdl = exports_model(spark, source_dir)
-    return k.kpi_by_country(mdl.fact, mdl.dim_customers)
+    return k.kpi_by_country(mdl.fact, mdl.join_customers)
 
 
 def kpi_by_month_channel(spark, source_dir):
@@ -232,13 +232,13 @@ def kpi_by_month_channel(spark, source_dir):
 def kpi_cells(spark, source_dir):
     """Additive (month, channel, category, country) cells for any filter combination."""
     mdl = exports_model(spark, source_dir)
-    return k.kpi_cells(mdl.fact_with_product, mdl.dim_customers)
+    return k.kpi_cells(mdl.fact_with_product, mdl.join_customers)
 
 
 def top_customers_by_country(spark, source_dir):
     """The ten customers with the most revenue within each country."""
     mdl = exports_model(spark, source_dir)
-    return r.top_customers_by_country(mdl.fact, mdl.dim_customers)
+    return r.top_customers_by_country(mdl.fact, mdl.join_customers)
 
 
 # -- slicing ----------------------------------------------------------------------
@@ -358,9 +358,8 @@ def known_skus(spark, source_dir):
 
 def assign_intake_ids(spark, source_dir):
     """(seq, id) for accepted forms, continuing after the largest stored id."""
-    checkpoint_root(spark)
     # Validation runs once: the numbering reads the accepted rows twice.
-    accepted = v.accepted_rows(_validated(spark, source_dir)).checkpoint()
+    accepted = materialize(v.accepted_rows(_validated(spark, source_dir)), "accepted-forms")
     base = io.max_stored_id(read_export(spark, source_dir, "intake_log"))
     return io.assign_ids(accepted, base).select("seq", "id")
 

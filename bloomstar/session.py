@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime join choice,
 # partition coalescing, skew-join splitting) and a fixed UTC session zone.
@@ -60,3 +60,16 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     from bloomstar.sources.storage import new_version_name
 
     return f"{checkpoint_root(spark)}/{purpose}/{new_version_name()}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared checkpoint root and read it back.
+
+    Used where a result feeds several consumers or an iterative algorithm:
+    it is computed exactly once (``DataFrame.checkpoint`` without caching
+    would compute it twice), the lineage is cut, and a lost executor only
+    re-reads the stored files.
+    """
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
