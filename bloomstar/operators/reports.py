@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bloomstar.functions import month_label, order_month
-from bloomstar.session import materialize
+from bloomstar.operators.kpis import margin_by_category, sales_by_channel
+from bloomstar.operators.rankings import customer_revenue, top_products
 
 VALUE_TYPE = "decimal(38,6)"
 PANELS = [
@@ -27,51 +28,32 @@ def dashboard_tables(fact: DataFrame, top_n: int = 10) -> DataFrame:
     """(panel, label, value) for the nine panels over ``fact`` (already sliced).
 
     ``fact`` needs the fact columns plus ``category``; customer attributes are
-    not used.  Two passes over the fact instead of one per panel:
-
-    * one grouping-sets aggregate sums sales, margin and units per month,
-      channel, category, customer and sku (partial aggregation first, so a
-      hot customer or sku is reduced inside each task).  Its result has one
-      row per group -- customers plus skus plus a few hundred -- and is
-      stored once in the shared checkpoint folder, so the five panels built
-      from it read it instead of recomputing it;
-    * one global aggregate gives the KPI panels (label NULL); being a plain
-      aggregate it yields a row even for an empty slice (NULL sums and
-      ticket, count 0).  The average ticket is the exact decimal quotient
-      rounded half up to six places.
+    not used.  Each panel is its own aggregate, reduced map-side before its
+    shuffle (a hot customer or sku costs nothing extra), and Spark runs them
+    as one job.  Each reads only the columns it needs: only the monthly
+    panel parses order dates.  With a broadcastable product dimension no
+    panel shuffles order lines, only partial aggregates.  (A single
+    grouping-sets pass was measured slower: it expands every line once per
+    grouping set.)  KPI panels have a NULL label and come from a plain
+    global aggregate, so an empty slice still yields them (NULL sums and
+    ticket, count 0).  The average ticket is the exact decimal quotient
+    rounded half up to six places.
     """
-    keys = ["order_month", "channel", "category", "customer_id", "sku"]
-    base = fact.select(
-        order_month("order_date").alias("order_month"), "channel", "category", "customer_id", "sku",
-        "total_sales", "margin", "quantity")
-    cells = base.groupingSets([[k] for k in keys], *keys).agg(
-        F.grouping_id(*keys).alias("_set"),
-        F.sum("total_sales").alias("s"), F.sum("margin").alias("m"), F.sum("quantity").alias("u"),
-    )
-    cells = materialize(cells, "dashboard-cells")
-
-    def only(key: str) -> DataFrame:
-        # grouping_id has bit (len-1-i) set for every key aggregated away.
-        bit = 1 << (len(keys) - 1 - keys.index(key))
-        return cells.where(F.col("_set") == F.lit((1 << len(keys)) - 1 - bit))
-
     kpis = fact.agg(F.sum("total_sales").alias("s"), F.sum("margin").alias("m"),
                     F.count_distinct("order_id").alias("n"))
     ticket = F.when(F.col("n") > 0, F.col("s").cast("decimal(38,2)") / F.col("n").cast("decimal(20,0)"))
-    top_customers = (only("customer_id").where(F.col("customer_id").isNotNull())
-                     .orderBy(F.desc("s"), F.asc("customer_id")).limit(top_n))
-    top_products = (only("sku").where(F.col("sku").isNotNull())
-                    .orderBy(F.desc("u"), F.asc("sku")).limit(top_n))
     parts = [
         _panel(kpis, "total_sales", None, F.col("s")),
         _panel(kpis, "total_margin", None, F.col("m")),
         _panel(kpis, "order_count", None, F.col("n")),
         _panel(kpis, "average_ticket", None, ticket),
-        _panel(only("order_month"), "sales_by_month", month_label("order_month"), F.col("s")),
-        _panel(only("channel"), "sales_by_channel", F.col("channel"), F.col("s")),
-        _panel(only("category"), "margin_by_category", F.col("category"), F.col("m")),
-        _panel(top_customers, "top_customers", F.col("customer_id"), F.col("s")),
-        _panel(top_products, "top_products", F.col("sku"), F.col("u")),
+        _panel(fact.groupBy(order_month("order_date").alias("order_month")).agg(F.sum("total_sales").alias("s")),
+               "sales_by_month", month_label("order_month"), F.col("s")),
+        _panel(sales_by_channel(fact), "sales_by_channel", F.col("channel"), F.col("total_sales")),
+        _panel(margin_by_category(fact), "margin_by_category", F.col("category"), F.col("total_margin")),
+        _panel(customer_revenue(fact).orderBy(F.desc("total_sales"), F.asc("customer_id")).limit(top_n),
+               "top_customers", F.col("customer_id"), F.col("total_sales")),
+        _panel(top_products(fact, top_n), "top_products", F.col("sku"), F.col("units")),
     ]
     out = parts[0]
     for part in parts[1:]:
