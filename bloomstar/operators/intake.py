@@ -51,8 +51,11 @@ def to_web_orders(accepted_with_ids: DataFrame, created_at: "Column | str" = "re
 
 
 def stamp_created_at(now=None) -> Column:
-    """Insert time: ``now`` when given (tests, replays), else the local clock."""
-    return F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
+    """Insert time: ``now`` (a naive datetime) when given, else the session's local clock."""
+    if now is None:
+        return F.localtimestamp()
+    return F.make_timestamp_ntz(F.lit(now.year), F.lit(now.month), F.lit(now.day), F.lit(now.hour),
+                                F.lit(now.minute), F.lit(now.second + now.microsecond / 1e6).cast("decimal(8,6)"))
 
 
 def recent_orders(web_orders: DataFrame, n: int = 10) -> DataFrame:

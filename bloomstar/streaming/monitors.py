@@ -24,23 +24,26 @@ from bloomstar.sources.exports import read_export
 from bloomstar.sources.storage import path_exists
 
 HOURLY_LATENESS = "22 days"  # late forms (up to 21 days) still land in their own hour
-# Event-time operators need a TIMESTAMP (not TIMESTAMP_NTZ) column; the cast
-# is exact when the session time zone is UTC, which the jobs require.
 EVENT_TIME = "_event_time"
 
 
+def event_time(ntz: str) -> "F.Column":
+    """The TIMESTAMP_NTZ wall time read as a UTC instant, whatever the session time zone.
+
+    Watermarks need a TIMESTAMP column; a plain cast would read the wall time
+    in the session zone (and shift or repeat hours around daylight saving).
+    """
+    c = F.col(ntz)
+    return F.make_timestamp_ltz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                                F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
+
+
 def validated_stream(spark: SparkSession, stream: DataFrame, exports_dir: str) -> DataFrame:
     customers = read_export(spark, exports_dir, "customer_master")
     products = read_export(spark, exports_dir, "product_master")
     return validate(stream, customers, products)
 
 
-def _require_utc(spark: SparkSession) -> None:
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    if tz not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        raise ValueError(f"hourly windows need spark.sql.session.timeZone=UTC, not {tz}")
-
-
 def _start(df: DataFrame, mode: str, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).foreachBatch(fn).option("checkpointLocation", checkpoint)
     if available_now:
@@ -80,18 +83,19 @@ def read_rejection_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_hourly_intake(spark: SparkSession, stream: DataFrame, exports_dir: str, out_dir: str,
                         checkpoint: str, available_now: bool = False,
                         lateness: str = HOURLY_LATENESS) -> StreamingQuery:
-    _require_utc(spark)
-    timed = stream.withColumn(EVENT_TIME, F.col("received_at").cast("timestamp")) \
-        .withWatermark(EVENT_TIME, lateness)
+    timed = stream.withColumn(EVENT_TIME, event_time("received_at")).withWatermark(EVENT_TIME, lateness)
     validated = validated_stream(spark, timed, exports_dir)
     # Accepted forms, keeping the parsed quantity (_q) and stored price (_p_cents).
     accepted = validated.where(F.col("error_code").isNull())
-    hourly = accepted.groupBy(F.window(EVENT_TIME, "1 hour")).agg(
+    # The window drives state eviction; the NTZ hour (one per window) is the label.
+    c = F.col("received_at")
+    hour_ntz = F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+    hourly = accepted.groupBy(F.window(EVENT_TIME, "1 hour"), hour_ntz.alias("window_start")).agg(
         F.count("*").alias("n_forms"),
         F.sum("_q").cast("bigint").alias("units"),
         F.sum(line_sales(F.col("_q").cast("int"), F.col("_p_cents").cast("decimal(18,2)")))
         .cast("decimal(38,2)").alias("sales"),
-    ).select(F.col("window.start").cast("timestamp_ntz").alias("window_start"), "n_forms", "units", "sales")
+    ).select("window_start", "n_forms", "units", "sales")
     return _start(hourly, "update", _per_batch_to(f"{out_dir}/hours"), checkpoint, available_now)
 
 

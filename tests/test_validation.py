@@ -143,3 +143,9 @@ def test_ids_across_buckets(spark):
     df = spark.createDataFrame([(s,) for s in seqs], "seq long")
     got = {r.seq: r.id for r in intake.assign_ids(df.repartition(3), 0).collect()}
     assert got == {s: i + 1 for i, s in enumerate(sorted(seqs))}
+
+
+def test_stamp_created_at_keeps_wall_time(spark):
+    now = dt.datetime(2025, 3, 9, 2, 30, 15, 250000)
+    got = spark.range(1).select(intake.stamp_created_at(now).alias("t")).first().t
+    assert got == now
