@@ -24,32 +24,36 @@ def read_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_nullable(EXPORTS[name])).parquet(export_path(source_dir, name))
 
 
-def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    # Header row, comma separated, an empty field is NULL.  A value that does
-    # not fit the declared type becomes NULL instead of failing the load.
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str = "") -> DataFrame:
+    # Header row, comma separated, a field equal to ``null_value`` (by default
+    # an empty field) is NULL, spaces around values are kept.  A value that
+    # does not fit the declared type becomes NULL instead of failing the load.
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")
+        .option("nullValue", null_value)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
-def load_customers(spark: SparkSession, path: str) -> DataFrame:
+def load_customers(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """Customer CSV export -> raw customers."""
-    return _read_csv(spark, path, CUSTOMER_MASTER)
+    return _read_csv(spark, path, CUSTOMER_MASTER, null_value)
 
 
-def load_products(spark: SparkSession, path: str) -> DataFrame:
+def load_products(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """Product CSV export -> raw products; ``True``/``False`` read as booleans."""
-    return _read_csv(spark, path, PRODUCT_MASTER)
+    return _read_csv(spark, path, PRODUCT_MASTER, null_value)
 
 
-def load_orders(spark: SparkSession, path: str) -> DataFrame:
+def load_orders(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """Order-line CSV export -> raw order lines; order_date stays text."""
-    return _read_csv(spark, path, ORDER_LINES)
+    return _read_csv(spark, path, ORDER_LINES, null_value)
 
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
