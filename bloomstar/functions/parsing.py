@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bloomstar.functions._col import as_col
 from bloomstar.functions.text import strip_text
 
 # Optional sign and ASCII digits: '3.5', 'two', '1,000' and '' do not parse.

@@ -9,7 +9,6 @@ tables: nothing is sampled or capped except where a top-k is the feature.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bloomstar.operators import approx as ax
 from bloomstar.operators import forecast as fc
