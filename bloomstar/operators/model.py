@@ -148,9 +148,19 @@ def fact_orders(stg_lines: DataFrame, dim_prod: DataFrame) -> DataFrame:
     return fact_with_product(stg_lines, dim_prod).select(*FACT_COLUMNS)
 
 
-def with_customer(fact: DataFrame, dim_cust: DataFrame) -> DataFrame:
-    """Left join on the exact customer id: unknown and NULL customers keep NULL attributes."""
-    return fact.join(dim_cust.select("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id", "left")
+def with_customer(fact: DataFrame, dim_cust: DataFrame, hot_customers: DataFrame | None = None) -> DataFrame:
+    """Left join on the exact customer id: unknown and NULL customers keep NULL attributes.
+
+    With ``hot_customers`` (a small set of customer ids, e.g. from
+    ``joins.hot_keys``) the lines of those customers are spread over salted
+    sub-keys instead of landing in one join task.
+    """
+    attrs = dim_cust.select("customer_id", *CUSTOMER_ATTRIBUTES)
+    if hot_customers is None:
+        return fact.join(attrs, "customer_id", "left")
+    from bloomstar.operators.joins import salted_join
+
+    return salted_join(fact, attrs, "customer_id", "left", hot_customers)
 
 
 def with_product(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
@@ -158,9 +168,10 @@ def with_product(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
     return fact.join(dim_prod.select("sku", *PRODUCT_ATTRIBUTES), "sku", "left")
 
 
-def star_orders(stg_lines: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> DataFrame:
+def star_orders(stg_lines: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame,
+                hot_customers: DataFrame | None = None) -> DataFrame:
     """Every fact row with its customer and product attributes (fourteen columns)."""
-    return with_customer(fact_with_product(stg_lines, dim_prod), dim_cust).select(*STAR_COLUMNS)
+    return with_customer(fact_with_product(stg_lines, dim_prod), dim_cust, hot_customers).select(*STAR_COLUMNS)
 
 
 def with_order_month(df: DataFrame) -> DataFrame:
@@ -174,10 +185,16 @@ class StarModel:
     Catalyst can prune columns and push filters across the whole chain.
     """
 
-    def __init__(self, order_lines: DataFrame, customers: DataFrame, products: DataFrame):
+    def __init__(self, order_lines: DataFrame, customers: DataFrame, products: DataFrame,
+                 hot_customer_keys: int | None = None):
+        """``hot_customer_keys``: when set (e.g. 1000), customers holding at least
+        1/hot_customer_keys of the order lines are joined to their attributes
+        through salted sub-keys (see ``joins.salted_join``); otherwise the
+        star join relies on adaptive execution to split a hot customer."""
         self.order_lines = order_lines
         self.customers = customers
         self.products = products
+        self.hot_customer_keys = hot_customer_keys
 
     @property
     def stg_orders(self) -> DataFrame:
@@ -217,6 +234,14 @@ class StarModel:
     def fact(self) -> DataFrame:
         return fact_orders(self.stg_orders, self.join_products)
 
+    @property
+    def hot_customers(self) -> DataFrame | None:
+        if self.hot_customer_keys is None:
+            return None
+        from bloomstar.operators.joins import hot_keys
+
+        return hot_keys(self.order_lines.select("customer_id"), "customer_id", self.hot_customer_keys)
+
     @property
     def star(self) -> DataFrame:
-        return star_orders(self.stg_orders, self.join_products, self.join_customers)
+        return star_orders(self.stg_orders, self.join_products, self.join_customers, self.hot_customers)
