@@ -114,3 +114,42 @@ def test_running_kpis_resume_after_stop(spark, exports, scratch_dir):
         os.link(f, os.path.join(arriving, os.path.basename(f)))
     got = _monitor(spark, monitors.start_running_kpis, monitors.read_running_kpis, folder, arriving, work)
     assert_same_rows(got.collect(), con.execute(expected_sql.STREAM_RUNNING_KPIS).fetchall(), "resume")
+
+
+def test_each_micro_batch_reads_current_dimensions(spark, scratch_dir):
+    """A customer added to the export between two micro-batches is known to the second."""
+    import shutil
+
+    import pyarrow as pa
+
+    folder = data_dir("sf0.001")
+    exports = os.path.join(scratch_dir, "exports")
+    os.makedirs(exports)
+    for name in ("customer_master", "product_master", "intake_log"):
+        shutil.copy(export_path(folder, name), export_path(exports, name))
+    # Two made-up forms from a customer id that is not in the export yet.
+    subs = pq.read_table(export_path(folder, "order_submissions")).slice(0, 2).to_pylist()
+    sku = [r for r in pq.read_table(export_path(folder, "product_master")).to_pylist()
+           if r["sku"] and r["cost"] is not None and r["cost"] >= 0][0]["sku"]
+    forms = []
+    for i, base in enumerate(subs):
+        forms.append({**base, "seq": i + 1, "order_id": f"WNEW{i}", "customer_id": "CNEW0000001", "sku": sku,
+                      "quantity": "1", "unit_price": "10.00", "order_date": "2025-03-01", "channel": "web"})
+    schema = pq.read_table(export_path(folder, "order_submissions")).schema
+    arriving = os.path.join(scratch_dir, "arriving")
+    os.makedirs(arriving)
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+
+    pq.write_table(pa.Table.from_pylist(forms[:1], schema), os.path.join(arriving, "part-000.parquet"))
+    run_intake(spark, exports, arriving, out, ckpt)
+    assert ist.stream_appended_orders(spark, out).count() == 0
+    assert [r.error_code for r in ist.stream_rejects(spark, out).collect()] == ["unknown_customer"]
+
+    customers = pq.read_table(export_path(exports, "customer_master"))
+    new_row = {**customers.slice(0, 1).to_pylist()[0], "customer_id": "CNEW0000001"}
+    pq.write_table(pa.concat_tables([customers, pa.Table.from_pylist([new_row], customers.schema)]),
+                   export_path(exports, "customer_master"))
+    pq.write_table(pa.Table.from_pylist(forms[1:], schema), os.path.join(arriving, "part-001.parquet"))
+    run_intake(spark, exports, arriving, out, ckpt)
+    appended = ist.stream_appended_orders(spark, out).collect()
+    assert [r.order_id for r in appended] == ["WNEW1"]
