@@ -5,20 +5,34 @@ from pyspark.sql import functions as F
 
 from bloomstar.functions._col import as_col
 
-# A date text is four digits, '-', one or two digits, '-', one or two digits and
-# nothing else.  \z (not $) so a trailing newline does not slip through.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-
 
 def parse_date(col: "Column | str") -> Column:
     """Text -> DATE when it names a real Gregorian date in years 0001-9999, else NULL.
 
-    Month and day may be unpadded (``2024-3-7``).  Surrounding spaces, times,
-    other separators and impossible days (``2024-02-30``) give NULL.
+    The text must be four digits, '-', one or two digits, '-', one or two
+    digits and nothing else, so month and day may be unpadded (``2024-3-7``)
+    while surrounding spaces, times, other separators and impossible days
+    (``2024-02-30``) give NULL.  The shape is checked with plain string
+    functions and the date is built from its parts, so the result does not
+    depend on the session's datetime-parser settings.
     """
     c = as_col(col)
-    well_formed = c.rlike(DATE_TEXT_PATTERN) & (F.substring(c, 1, 4) != F.lit("0000"))
-    return F.when(well_formed, F.try_to_date(c, "yyyy-M-d"))
+    n = F.length(c)
+    second_dash = F.locate("-", c, 6)
+    shape = (
+        n.between(8, 10)
+        & (F.substring(c, 5, 1) == F.lit("-"))
+        & second_dash.between(7, 8)
+        & (n - second_dash).between(1, 2)
+        & (F.translate(c, "0123456789", "") == F.lit("--"))  # digits and exactly two dashes
+    )
+    year = c.substr(F.lit(1), F.lit(4)).try_cast("int")
+    month = c.substr(F.lit(6), second_dash - 6).try_cast("int")
+    day = c.substr(second_dash + 1, F.lit(2)).try_cast("int")
+    zero = F.lit(0)
+    # try_make_timestamp_ntz gives NULL for a day the month does not have.
+    return F.when(shape & (year >= 1),
+                  F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date"))
 
 
 def order_month(col: "Column | str") -> Column:
