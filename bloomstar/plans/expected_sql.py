@@ -356,6 +356,19 @@ WHERE b.order_id IS NOT DISTINCT FROM a.order_id AND b.customer_id IS NOT DISTIN
   AND b.channel IS NOT DISTINCT FROM a.channel"""
 
 
+CUSTOMER_COHORT_RETENTION = f"""{MODEL},
+active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+           FROM fact_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+first AS (SELECT customer_id, MIN(month) AS cohort_month FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM first GROUP BY cohort_month),
+counts AS (SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, a.month) AS INTEGER) AS months_since_first,
+                  COUNT(*) AS n_customers
+           FROM active a JOIN first f ON a.customer_id = f.customer_id GROUP BY 1, 2)
+SELECT c.cohort_month, c.months_since_first, CAST(c.n_customers AS BIGINT) AS n_customers,
+       CAST(s.cohort_size AS BIGINT) AS cohort_size, c.n_customers / s.cohort_size AS retention
+FROM counts c JOIN sizes s ON c.cohort_month = s.cohort_month"""
+
+
 def by_query() -> dict[str, str]:
     """Query name -> statement, for every query that has one."""
     return {name.lower(): sql for name, sql in globals().items()

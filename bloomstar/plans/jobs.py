@@ -400,6 +400,13 @@ def approx_top_products(spark, source_dir):
     return ax.approx_top_products(exports_model(spark, source_dir).fact)
 
 
+def customer_cohort_retention(spark, source_dir):
+    """Share of each first-order-month cohort that orders again N months later."""
+    from bloomstar.operators.cohorts import customer_cohort_retention as retention
+
+    return retention(exports_model(spark, source_dir).fact)
+
+
 def sales_forecast_next_month(spark, source_dir):
     """Next month's sales per channel and category."""
     return fc.forecast_next_month(exports_model(spark, source_dir).star)
