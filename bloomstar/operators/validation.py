@@ -74,6 +74,13 @@ def check_length(c: Column, limit: int) -> Column:
     return F.length(c) <= F.lit(limit)
 
 
+def check_lengths(limits: dict[str, int] | None = None) -> dict[str, Column]:
+    """Length checks of the trimmed text fields, by field (defaults: 20, and 50 for channel)."""
+    limits = limits or {"order_id": KEY_LIMIT, "customer_id": KEY_LIMIT, "sku": KEY_LIMIT,
+                        "channel": CHANNEL_LIMIT}
+    return {name: check_length(strip_text(name), limit) for name, limit in limits.items()}
+
+
 def check_positive(c: Column) -> Column:
     """Strictly above zero; NaN counts as above, as in Spark and Python."""
     return c > F.lit(0)

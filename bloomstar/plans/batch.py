@@ -137,6 +137,16 @@ def refresh_star_model(spark: SparkSession, model: m.StarModel, warehouse: str,
     return version_dir, read_stored_fact(spark, paths["fact_orders"])
 
 
+def refresh_model(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
+    """Rebuild and publish the model from the exports in ``source_dir``; returns the stored fact.
+
+    Repeatable: each run writes a new version and publishes it whole; the
+    web-order table is never touched.
+    """
+    model = m.StarModel(*(read_export(spark, source_dir, n) for n in RAW_EXPORTS))
+    return refresh_star_model(spark, model, warehouse)[1]
+
+
 def published_model(spark: SparkSession, warehouse: str) -> str | None:
     return current_version(spark, f"{warehouse}/model")
 

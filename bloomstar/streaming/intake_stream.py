@@ -89,6 +89,14 @@ def start_intake_stream(spark: SparkSession, exports_dir: str, web_orders_path:
     Forms are read from ``submissions_folder`` (default: the exports folder).
     """
     stream = submissions_stream(spark, submissions_folder or exports_dir, file_glob, max_files_per_trigger)
+    return stream_intake(stream, exports_dir, web_orders_path, out_dir, checkpoint, processing_time,
+                         available_now)
+
+
+def stream_intake(stream: DataFrame, exports_dir: str, web_orders_path: str, out_dir: str,
+                  checkpoint: str, processing_time: str | None = None,
+                  available_now: bool = False) -> StreamingQuery:
+    """Run intake over an already defined stream of forms (see ``start_intake_stream``)."""
     writer = (stream.writeStream.foreachBatch(intake_batch_writer(exports_dir, web_orders_path, out_dir))
               .option("checkpointLocation", checkpoint))
     if available_now:

@@ -74,3 +74,10 @@ def test_published_dashboard_equals_dashboard_over_exports(spark, scratch_dir):
     assert_same_rows(got, jobs.kpi_dashboard(spark, folder, **params).collect(), "published")
     assert_same_rows(batch.published_dashboard(spark, wh).collect(),
                      jobs.kpi_dashboard(spark, folder).collect(), "unfiltered")
+
+
+def test_refresh_model_from_exports(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    wh = os.path.join(scratch_dir, "wh")
+    fact = batch.refresh_model(spark, folder, wh)
+    assert_same_rows(fact.collect(), duck_over(folder).execute(expected_sql.REFRESH_STAR_MODEL).fetchall(), "model")

@@ -149,3 +149,11 @@ def test_stamp_created_at_keeps_wall_time(spark):
     now = dt.datetime(2025, 3, 9, 2, 30, 15, 250000)
     got = spark.range(1).select(intake.stamp_created_at(now).alias("t")).first().t
     assert got == now
+
+
+def test_check_lengths(spark):
+    df = spark.createDataFrame([(" " + "x" * 20 + " ", "y" * 21, "s", "c" * 51)],
+                               "order_id string, customer_id string, sku string, channel string")
+    checks = validation.check_lengths()
+    got = df.select(*[c.alias(k) for k, c in checks.items()]).first().asDict()
+    assert got == {"order_id": True, "customer_id": False, "sku": True, "channel": False}
