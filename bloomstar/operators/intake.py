@@ -76,17 +76,26 @@ def repeated_submissions(submissions: DataFrame, fields: list[str] | None = None
     """Forms whose fields equal those of the form just before them in seq order.
 
     Double submissions (a form sent twice) show up as a form identical to
-    its predecessor under a new seq.  Each form gets its dense position in
-    seq order (the bucketed numbering of ``assign_ids``, so no single task
-    orders the whole table) and is joined to the form one position earlier.
+    its predecessor under a new seq.  The predecessor is found without a
+    global ordering: inside each bucket of 2**20 seq values ``lag`` gives it;
+    for the first form of a bucket it is the last form of the nearest
+    earlier non-empty bucket, taken from a table with one row per bucket.
     One row per repeat: seq, previous_seq and the order_id as typed.
     """
     cols = fields or ["order_id", "customer_id", "sku", "quantity", "unit_price", "order_date", "channel"]
-    numbered = assign_ids(submissions.select("seq", *cols), 0).withColumnRenamed("id", "_pos")
-    prev = numbered.select(*[F.col(c).alias(f"_prev_{c}") for c in cols],
-                           F.col("seq").alias("previous_seq"), (F.col("_pos") + 1).alias("_pos"))
-    same = [F.col(c).eqNullSafe(F.col(f"_prev_{c}")) for c in cols]
-    cond = same[0]
-    for c in same[1:]:
+    bucketed = submissions.select("seq", *cols).withColumn(
+        "_bucket", F.shiftright(F.col("seq"), ID_BUCKET_BITS))
+    within = Window.partitionBy("_bucket").orderBy("seq")
+    prev_in_bucket = F.lag(F.struct(F.col("seq").alias("seq"), *cols)).over(within)
+    rows = bucketed.select("seq", *cols, "_bucket", prev_in_bucket.alias("_prev"))
+    # One row per bucket: its last form, and the last form of the bucket before it.
+    last = bucketed.groupBy("_bucket").agg(
+        F.max_by(F.struct(F.col("seq").alias("seq"), *cols), F.col("seq")).alias("_last"))
+    before = last.select("_bucket", F.lag("_last").over(Window.orderBy("_bucket")).alias("_prev_bucket_last"))
+    joined = rows.join(before, "_bucket", "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
+    same = [F.col(c).eqNullSafe(prev[c]) for c in cols]
+    cond = prev.isNotNull()
+    for c in same:
         cond = cond & c
-    return numbered.join(prev, "_pos").where(cond).select("seq", "previous_seq", "order_id")
+    return joined.where(cond).select("seq", prev["seq"].alias("previous_seq"), "order_id")

@@ -157,3 +157,15 @@ def test_check_lengths(spark):
     checks = validation.check_lengths()
     got = df.select(*[c.alias(k) for k, c in checks.items()]).first().asDict()
     assert got == {"order_id": True, "customer_id": False, "sku": True, "channel": False}
+
+
+def test_repeated_submissions_across_id_buckets(spark):
+    # Made-up forms; seq values jump across numbering buckets, one bucket is empty.
+    b = 1 << 20
+    seqs = [1, 2, 3, b - 1, b + 5, 3 * b + 1, 3 * b + 2, 3 * b + 9]
+    content = ["A", "A", "B", "B", "B", "C", "C", "A"]
+    rows = [(s, RECEIVED, c, "C1", "S1", "1", "1.00", "2025-01-05", "web") for s, c in zip(seqs, content)]
+    subs = spark.createDataFrame(rows, ORDER_SUBMISSIONS)
+    got = sorted((r.seq, r.previous_seq) for r in intake.repeated_submissions(subs).collect())
+    expected = [(seqs[i], seqs[i - 1]) for i in range(1, len(seqs)) if content[i] == content[i - 1]]
+    assert got == sorted(expected)
