@@ -17,19 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bloomstar.functions import order_month
+from bloomstar.session import materialize
 
 
-def monthly_sales(star: DataFrame) -> DataFrame:
+def monthly_sales(fact_with_category: DataFrame) -> DataFrame:
     """(channel, category, order_month, sales) for lines with a known date."""
     return (
-        star.where(F.col("order_date").isNotNull())
+        fact_with_category.where(F.col("order_date").isNotNull())
         .groupBy("channel", "category", order_month("order_date").alias("order_month"))
         .agg(F.sum("total_sales").alias("sales"))
     )
 
 
-def forecast_next_month(star: DataFrame, min_month_share: float = 0.05, trend_months: int = 3) -> DataFrame:
-    monthly = monthly_sales(star)
+def forecast_next_month(fact_with_category: DataFrame, min_month_share: float = 0.05,
+                        trend_months: int = 3) -> DataFrame:
+    """One row per (channel, category): forecast_month, forecast_sales, method, history_months.
+
+    The monthly series (one row per channel, category and month) is stored
+    once, since the horizon and the forecast both read it.
+    """
+    monthly = materialize(monthly_sales(fact_with_category), "monthly-sales")
     totals = monthly.groupBy("order_month").agg(F.sum("sales").alias("month_sales"))
     avg_month = totals.agg(F.avg("month_sales")).scalar()
     last_month = totals.where(F.col("month_sales") >= F.lit(min_month_share) * avg_month) \

@@ -409,7 +409,7 @@ def customer_cohort_retention(spark, source_dir):
 
 def sales_forecast_next_month(spark, source_dir):
     """Next month's sales per channel and category."""
-    return fc.forecast_next_month(exports_model(spark, source_dir).star)
+    return fc.forecast_next_month(exports_model(spark, source_dir).fact_with_product)
 
 
 def customer_value_clusters(spark, source_dir):
