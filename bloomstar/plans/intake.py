@@ -65,6 +65,8 @@ def intake_batch_load(spark: SparkSession, submissions: DataFrame, customers: Da
     ids continue after the largest stored id, following seq order among the
     accepted forms.  created_at is the form's received_at unless a Column is
     given (``operators.intake.stamp_created_at()`` stamps the insert time).
+    Run one load per web-order table at a time: the starting id is read from
+    the table when the load begins.
     """
     staged = f"{work_dir}/validated-{new_version_name()}"
     validated = validate(submissions, customers, products, strict_cents)
