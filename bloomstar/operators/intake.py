@@ -99,3 +99,34 @@ def repeated_submissions(submissions: DataFrame, fields: list[str] | None = None
     for c in same:
         cond = cond & c
     return joined.where(cond).select("seq", prev["seq"].alias("previous_seq"), "order_id")
+
+
+def intake_lateness(submissions: DataFrame) -> DataFrame:
+    """Per day of arrival time: forms, late forms and the largest lateness in hours.
+
+    A form is late when an earlier form (by seq) was received later; its
+    lateness is how much earlier it was received than the latest of those.
+    This is the lateness a stream over the forms has to tolerate.  The
+    running maximum over seq order is computed without a global ordering:
+    a window inside each bucket of 2**20 seq values, plus the maximum of all
+    earlier buckets from a table with one row per bucket.
+    """
+    b = submissions.select("seq", "received_at").withColumn(
+        "_bucket", F.shiftright(F.col("seq"), ID_BUCKET_BITS))
+    per_bucket = b.groupBy("_bucket").agg(F.max("received_at").alias("_bmax"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_prior_max"))
+    before = Window.partitionBy("_bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    with_prev = b.withColumn("_within_max", F.max("received_at").over(before)).join(prior, "_bucket", "left")
+    prev_max = F.greatest("_within_max", "_prior_max")
+    late_us = F.when(prev_max > F.col("received_at"),
+                     F.timestamp_diff("MICROSECOND", F.col("received_at"), prev_max)).otherwise(F.lit(0))
+    return (
+        with_prev.withColumn("_late_us", late_us)
+        .groupBy(F.col("received_at").cast("date").alias("received_day"))
+        .agg(
+            F.count("*").alias("n_forms"),
+            F.count_if(F.col("_late_us") > 0).alias("n_late"),
+            (F.max("_late_us") / F.lit(3_600_000_000.0)).alias("max_late_hours"),
+        )
+    )

@@ -369,6 +369,18 @@ SELECT c.cohort_month, c.months_since_first, CAST(c.n_customers AS BIGINT) AS n_
 FROM counts c JOIN sizes s ON c.cohort_month = s.cohort_month"""
 
 
+INTAKE_LATENESS = """
+WITH p AS (SELECT seq, received_at,
+                  MAX(received_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+           FROM order_submissions),
+l AS (SELECT received_at, CASE WHEN prev_max > received_at
+                               THEN date_diff('microsecond', received_at, prev_max) ELSE 0 END AS late_us FROM p)
+SELECT CAST(received_at AS DATE) AS received_day, CAST(COUNT(*) AS BIGINT) AS n_forms,
+       CAST(COUNT(*) FILTER (WHERE late_us > 0) AS BIGINT) AS n_late,
+       MAX(late_us) / 3600000000.0 AS max_late_hours
+FROM l GROUP BY 1"""
+
+
 def by_query() -> dict[str, str]:
     """Query name -> statement, for every query that has one."""
     return {name.lower(): sql for name, sql in globals().items()

@@ -368,6 +368,11 @@ def repeated_submissions(spark, source_dir):
     return io.repeated_submissions(read_export(spark, source_dir, "order_submissions"))
 
 
+def intake_lateness(spark, source_dir):
+    """Per arrival day: forms, forms arriving after later-received ones, largest lateness."""
+    return io.intake_lateness(read_export(spark, source_dir, "order_submissions"))
+
+
 def recent_orders(spark, source_dir):
     """The ten stored web orders with the highest id, with the display price."""
     return io.recent_orders(read_export(spark, source_dir, "intake_log"))

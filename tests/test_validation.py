@@ -169,3 +169,18 @@ def test_repeated_submissions_across_id_buckets(spark):
     got = sorted((r.seq, r.previous_seq) for r in intake.repeated_submissions(subs).collect())
     expected = [(seqs[i], seqs[i - 1]) for i in range(1, len(seqs)) if content[i] == content[i - 1]]
     assert got == sorted(expected)
+
+
+def test_intake_lateness_across_id_buckets(spark):
+    # Made-up arrival times; seq values jump across numbering buckets.
+    b = 1 << 20
+    t0 = dt.datetime(2025, 1, 1, 10, 0, 0)
+    forms = [(1, 0), (2, 60), (3, 30), (b + 1, 20), (3 * b, 120), (3 * b + 1, 90), (3 * b + 2, 200)]
+    rows = [(s, t0 + dt.timedelta(minutes=m), "W", "C1", "S1", "1", "1.00", "2025-01-05", "web") for s, m in forms]
+    got = intake.intake_lateness(spark.createDataFrame(rows, ORDER_SUBMISSIONS)).first()
+    late = []
+    for i, (_, m) in enumerate(forms):
+        prev = max((x for _, x in forms[:i]), default=None)
+        late.append(prev - m if prev is not None and prev > m else 0)
+    assert (got.n_forms, got.n_late) == (len(forms), sum(1 for x in late if x > 0))
+    assert got.max_late_hours == pytest.approx(max(late) / 60)
