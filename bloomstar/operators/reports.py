@@ -80,3 +80,29 @@ def reconcile_kpis(expected: DataFrame, published: DataFrame) -> DataFrame:
         F.col("published").cast(VALUE_TYPE).alias("published"),
         F.coalesce(F.col("expected") == F.col("published"), F.lit(False)).alias("matches"),
     )
+
+
+def web_orders_vs_fact(fact: DataFrame, web_orders: DataFrame) -> DataFrame:
+    """Sales and distinct orders per (month, channel) of the order fact and of the web orders.
+
+    The two sources are never merged: each is aggregated on its own and the
+    small results are set side by side (full outer join, NULL keys matching
+    NULL), so a month or channel present on one side only still shows up.
+    Web-order months come from order_date, like the fact's.
+    """
+    def per_cell(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy(order_month("order_date").alias(f"{prefix}_month"),
+                          F.col("channel").alias(f"{prefix}_channel")).agg(
+            F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias(f"{prefix}_sales"),
+            F.count_distinct("order_id").alias(f"{prefix}_orders"))
+
+    f, w = per_cell(fact, "fact"), per_cell(web_orders, "web")
+    cond = F.col("fact_month").eqNullSafe(F.col("web_month")) & F.col("fact_channel").eqNullSafe(F.col("web_channel"))
+    joined = f.join(w, cond, "full_outer")
+    on_fact = F.col("fact_sales").isNotNull()
+    return joined.select(
+        F.when(on_fact, F.col("fact_month")).otherwise(F.col("web_month")).alias("order_month"),
+        F.when(on_fact, F.col("fact_channel")).otherwise(F.col("web_channel")).alias("channel"),
+        "fact_sales", F.coalesce("fact_orders", F.lit(0)).alias("fact_orders"),
+        "web_sales", F.coalesce("web_orders", F.lit(0)).alias("web_orders"),
+    )

@@ -381,6 +381,20 @@ SELECT CAST(received_at AS DATE) AS received_day, CAST(COUNT(*) AS BIGINT) AS n_
 FROM l GROUP BY 1"""
 
 
+WEB_ORDERS_VS_FACT = f"""{MODEL},
+f AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS m, channel AS c,
+             CAST(SUM(quantity * unit_price) AS DECIMAL(38,2)) AS s, COUNT(DISTINCT order_id) AS n
+      FROM fact_orders GROUP BY 1, 2),
+w AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS m, channel AS c,
+             CAST(SUM(quantity * unit_price) AS DECIMAL(38,2)) AS s, COUNT(DISTINCT order_id) AS n
+      FROM intake_log GROUP BY 1, 2)
+SELECT CASE WHEN f.s IS NOT NULL THEN f.m ELSE w.m END AS order_month,
+       CASE WHEN f.s IS NOT NULL THEN f.c ELSE w.c END AS channel,
+       f.s AS fact_sales, CAST(COALESCE(f.n, 0) AS BIGINT) AS fact_orders,
+       w.s AS web_sales, CAST(COALESCE(w.n, 0) AS BIGINT) AS web_orders
+FROM f FULL OUTER JOIN w ON f.m IS NOT DISTINCT FROM w.m AND f.c IS NOT DISTINCT FROM w.c"""
+
+
 def by_query() -> dict[str, str]:
     """Query name -> statement, for every query that has one."""
     return {name.lower(): sql for name, sql in globals().items()

@@ -292,6 +292,12 @@ def kpi_dashboard(spark, source_dir, start=None, end=None, channels=None, catego
     return rp.dashboard_tables(s.slice_sales(base, start, end, channels, categories, countries))
 
 
+def web_orders_vs_fact(spark, source_dir):
+    """Fact and web-order sales per (month, channel), side by side, never merged."""
+    return rp.web_orders_vs_fact(exports_model(spark, source_dir).fact,
+                                 read_export(spark, source_dir, "intake_log"))
+
+
 # -- batch jobs that write ---------------------------------------------------------
 
 def load_raw_tables(spark, source_dir, warehouse=None):

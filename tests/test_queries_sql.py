@@ -23,7 +23,7 @@ NEEDS_DIMENSIONS = {
     "margin_by_category", "top_customers", "top_products", "top_products_by_revenue", "kpi_by_country",
     "kpi_by_month_channel", "kpi_cells", "top_customers_by_country", "filter_dates", "filter_channels",
     "filter_categories", "filter_countries", "slice_sales", "sliced_kpi_summary", "kpi_dashboard",
-    "approx_top_products", "reconcile_kpis", "customer_cohort_retention",
+    "approx_top_products", "reconcile_kpis", "customer_cohort_retention", "web_orders_vs_fact",
 }
 
 
