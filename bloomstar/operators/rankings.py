@@ -21,11 +21,15 @@ def top_customers(fact: DataFrame, dim_cust: DataFrame, n: int = 10) -> DataFram
     """The n customers with the most revenue, with their name (NULL when unknown).
 
     Revenue is summed per customer id first (partial aggregation absorbs a
-    hot customer), the top n are taken with a per-partition heap, and only
-    those n rows are joined to the customer dimension for the name.
+    hot customer), the top n are taken with a per-task heap, and only those
+    n rows are joined to the customer dimension for the name.
     """
     top = customer_revenue(fact).orderBy(F.desc("total_sales"), F.asc("customer_id")).limit(n)
-    named = top.join(dim_cust.select("customer_id", "name"), "customer_id", "left")
+    # Only the n winners' names are needed: the dimension is first reduced to
+    # them through a broadcast of at most n ids, so it is never shuffled whole.
+    names = dim_cust.select("customer_id", "name").join(
+        F.broadcast(top.select("customer_id")), "customer_id", "left_semi")
+    named = top.join(names, "customer_id", "left")
     return named.select("customer_id", "name", "total_sales").orderBy(
         F.desc("total_sales"), F.asc("customer_id"))
 
