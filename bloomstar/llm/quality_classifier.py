@@ -227,7 +227,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel | No
 SCHEMA = "doc_id long, text_score double, page_score double, score double, kept boolean"
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+def classify_quality(docs: DataFrame, labels: DataFrame, least: float = 0.35) -> DataFrame:
     """One row for each of ``docs``: doc_id, the probability of good quality by text, by page and by both (score), and kept (score >= least)."""
     model = train_quality_model(docs, labels)
     if model is None:
@@ -244,7 +244,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5) ->
     return docs.select("doc_id", "text", "source", "lang").mapInArrow(score, SCHEMA)
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.35) -> DataFrame:
     """``docs`` without those that the classifier rejects."""
     rejected = classify_quality(docs, labels, least).where("NOT kept").select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
