@@ -38,6 +38,9 @@ BAND = 5
 #: Members of a family compared with each other in one task are at most about twice as many.
 BLOCK = 512
 
+#: Slots into which doc_ids are hashed to tell which texts are worth moving; bounds what is broadcast.
+SLOTS = 1 << 20
+
 #: Of the estimated similarity, how many standard deviations are allowed for.
 CAUTION = 5
 
@@ -212,7 +215,11 @@ def confirmed_links(docs: DataFrame, members: DataFrame, size: int, percent: int
         apart = group != np.arange(len(group))
         return pa.table({"a": nodes[apart], "b": nodes[group[apart]]})
 
-    texts = docs.select("doc_id", "text").join(members, "doc_id").select("text", "node", "family", "blocks")
+    # Only texts that may belong to a member are moved. The slots are at most ``SLOTS`` rows.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
+    slots = members.select(slot).distinct()
+    maybe = docs.select("doc_id", "text", slot).join(F.broadcast(slots), "slot", "left_semi")
+    texts = maybe.join(members.hint("merge"), "doc_id").select("text", "node", "family", "blocks")
     sets = texts.mapInArrow(read_sets, "node long, family long, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     tiles = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
