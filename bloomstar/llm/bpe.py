@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from bloomstar.llm.words import WordCodes, slices
 
@@ -224,7 +225,7 @@ def load_bpe(path: str) -> WordBpe:
 def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", out: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of ``text`` in column ``out``; a column of that name is replaced."""
     docs = docs.drop(out)
-    schema = ", ".join([*(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema), f"`{out}` array<int>"])
+    schema = StructType([*docs.schema, StructField(out, ArrayType(IntegerType()))])
     at = docs.columns.index(text)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +239,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", out:
 def decode_documents(docs: DataFrame, vocabulary: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
     """``docs`` with the ids of ``ids`` decoded to text in column ``out``; null ids give an empty text."""
     docs = docs.drop(out)
-    schema = ", ".join([*(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema), f"`{out}` string"])
+    schema = StructType([*docs.schema, StructField(out, StringType())])
     at = docs.columns.index(ids)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -179,5 +179,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that contain an item of ``benchmark``."""
-    leaked = find_benchmark_items(docs, benchmark).where("NOT kept").select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    at = docs.columns.index("text")
+    for ids, texts in benchmark_blocks(benchmark):
+        block = docs.sparkSession.sparkContext.broadcast((ids, texts))
+
+        def keep(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
+            items = Benchmark(*block.value)
+            for batch in batches:
+                yield batch.filter(pa.array([i is None for i in items.search(batch.column(at))[0]], pa.bool_()))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs

@@ -216,9 +216,8 @@ def confirmed_links(docs: DataFrame, members: DataFrame, size: int, percent: int
         return pa.table({"a": nodes[apart], "b": nodes[group[apart]]})
 
     # Only texts that may belong to a member are moved. The slots are at most ``SLOTS`` rows.
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
-    slots = members.select(slot).distinct()
-    maybe = docs.select("doc_id", "text", slot).join(F.broadcast(slots), "slot", "left_semi")
+    slots = members.select(id_slot()).distinct()
+    maybe = docs.select("doc_id", "text", id_slot()).join(F.broadcast(slots), "doc_id_slot", "left_semi")
     texts = maybe.join(members.hint("merge"), "doc_id").select("text", "node", "family", "blocks")
     sets = texts.mapInArrow(read_sets, "node long, family long, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
@@ -278,7 +277,15 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), (F.coalesce("least", "doc_id").eqNullSafe(F.col("doc_id"))).alias("kept"))
 
 
+def id_slot(ids: str = "doc_id"):
+    """The slot of a doc_id."""
+    return F.pmod(F.xxhash64(ids), F.lit(SLOTS)).alias("doc_id_slot")
+
+
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without those that are near copies of a document with a smaller doc_id in their group."""
-    copies = near_duplicate_groups(docs, size, percent).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = materialize(near_duplicate_groups(docs, size, percent).where("NOT kept").select("doc_id").distinct(), "near-copies")
+    slots = F.broadcast(copies.select(id_slot()).distinct())  # at most SLOTS rows
+    in_slot = F.pmod(F.xxhash64(docs["doc_id"]), F.lit(SLOTS)) == slots["doc_id_slot"]
+    # Documents in a slot without copies stay where they are; only the others are looked up.
+    return docs.join(slots, in_slot, "left_semi").join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns).union(docs.join(slots, in_slot, "left_anti"))

@@ -246,5 +246,16 @@ def classify_quality(docs: DataFrame, labels: DataFrame, least: float = 0.35) ->
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.35) -> DataFrame:
     """``docs`` without those that the classifier rejects."""
-    rejected = classify_quality(docs, labels, least).where("NOT kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    model = train_quality_model(docs, labels)
+    if model is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    text, source, language = (docs.columns.index(c) for c in ("text", "source", "lang"))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bound = np.log(least / (1 - least))
+        for batch in batches:
+            for a, b, words, page in _texts_as_features(batch.column(text), batch.column(source).to_pylist(), batch.column(language).to_pylist()):
+                yield batch.slice(a, b - a).filter(pa.array(shared.value.log_odds(words, page)[2] >= bound))
+
+    return docs.mapInArrow(keep, docs.schema)
