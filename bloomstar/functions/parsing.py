@@ -36,6 +36,22 @@ def price_value(text: "Column | str") -> Column:
     )
 
 
+def is_integer(text: "Column | str") -> Column:
+    """Whether the trimmed text is a whole number, of any size."""
+    return F.coalesce(strip_text(text).rlike(INTEGER_PATTERN), F.lit(False))
+
+
+def is_positive_integer(text: "Column | str") -> Column:
+    """Whether the trimmed text is a whole number above zero, of any size."""
+    return F.coalesce(strip_text(text).rlike(r"^[+]?[0-9]*[1-9][0-9]*\z"), F.lit(False))
+
+
+def price_for_rounding(text: "Column | str") -> Column:
+    """As ``price_decimal``, cut after the third decimal, which alone decides how the price rounds to cents."""
+    t = F.regexp_replace(strip_text(text), r"^([+-]?[0-9]*\.[0-9]{3})[0-9]+\z", "$1")
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(EXACT_PRICE_TYPE))
+
+
 def price_decimal(text: "Column | str") -> Column:
     """Exact decimal value of a finite price text (no binary float in between)."""
     t = strip_text(text)

@@ -2,9 +2,9 @@
 
 Method (all of it Spark aggregates and windows over the monthly series):
 
-* the history ends at the latest month whose sales reach ``min_month_share``
-  of the average month, so a handful of lines with mistyped future years do
-  not move the forecast horizon;
+* the history ends with the month of ``history_end`` (by default the latest
+  month there is); later lines, such as those with mistyped future years, are
+  not part of it and are counted in ``later_lines``;
 * the forecast for a series is the same month one year earlier, scaled by
   the series' year-over-year growth over the last ``trend_months`` months
   (seasonal naive with growth); a series without last year's month falls
@@ -25,34 +25,33 @@ def monthly_sales(fact_with_category: DataFrame) -> DataFrame:
     return (
         fact_with_category.where(F.col("order_date").isNotNull())
         .groupBy("channel", "category", order_month("order_date").alias("order_month"))
-        .agg(F.sum("total_sales").alias("sales"))
+        .agg(F.sum("total_sales").alias("sales"), F.count("*").alias("lines"))
     )
 
 
-def forecast_next_month(fact_with_category: DataFrame, min_month_share: float = 0.05,
+def forecast_next_month(fact_with_category: DataFrame, history_end=None,
                         trend_months: int = 3) -> DataFrame:
-    """One row per (channel, category): forecast_month, forecast_sales, method, history_months.
+    """One row per (channel, category): forecast_month, forecast_sales, method, history_months, later_lines.
 
     The monthly series (one row per channel, category and month) is stored
     once, since the horizon and the forecast both read it.
     """
     monthly = materialize(monthly_sales(fact_with_category), "monthly-sales")
-    totals = monthly.groupBy("order_month").agg(F.sum("sales").alias("month_sales"))
-    avg_month = totals.agg(F.avg("month_sales")).scalar()
-    last_month = totals.where(F.col("month_sales") >= F.lit(min_month_share) * avg_month) \
-        .agg(F.max("order_month")).scalar()
+    last_month = monthly.agg(F.max("order_month")).scalar() if history_end is None \
+        else F.trunc(F.lit(history_end).cast("date"), "month")
     target = F.add_months(last_month, 1)
 
-    history = monthly.where(F.col("order_month") <= last_month)
+    in_history = F.col("order_month") <= last_month
     months_back = F.months_between(last_month, F.col("order_month")).cast("int")
-    recent = months_back < trend_months
+    recent = months_back.between(0, trend_months - 1)
     year_before = (months_back >= 12) & (months_back < 12 + trend_months)
     seasonal = months_back == 11  # the target month, one year earlier
-    per_series = history.groupBy("channel", "category").agg(
+    per_series = monthly.groupBy("channel", "category").agg(
         F.sum(F.when(recent, F.col("sales"))).alias("recent_sales"),
         F.sum(F.when(year_before, F.col("sales"))).alias("year_before_sales"),
         F.sum(F.when(seasonal, F.col("sales"))).alias("same_month_last_year"),
-        F.count("*").alias("history_months"),
+        F.count_if(in_history).alias("history_months"),
+        F.coalesce(F.sum(F.when(~in_history, F.col("lines"))), F.lit(0)).alias("later_lines"),
     )
     growth = F.col("recent_sales").cast("double") / F.col("year_before_sales").cast("double")
     seasonal_forecast = F.col("same_month_last_year").cast("double") * growth
@@ -67,5 +66,6 @@ def forecast_next_month(fact_with_category: DataFrame, min_month_share: float =
         .cast("decimal(38,2)").alias("forecast_sales"),
         F.when(use_seasonal, F.lit("seasonal_yoy")).otherwise(F.lit("recent_mean")).alias("method"),
         F.col("history_months").cast("int").alias("history_months"),
+        "later_lines",
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bloomstar.functions import order_month
+from bloomstar.functions import UNICODE_WHITESPACE, order_month
 
 SUM_TYPE = "decimal(38,2)"
 
@@ -89,6 +89,21 @@ def sales_by_channel(fact: DataFrame) -> DataFrame:
     return fact.groupBy("channel").agg(_sales_sum().alias("total_sales"))
 
 
+def channel_mapping(fact: DataFrame) -> DataFrame:
+    """(channel, canonical_channel, channel_sales, canonical_sales): exact spellings and what they fold to.
+
+    The canonical channel is the text in lower case without white space.
+    """
+    from pyspark.sql import Window
+
+    per_channel = sales_by_channel(fact).withColumn(
+        "canonical_channel", F.translate(F.lower("channel"), UNICODE_WHITESPACE, ""))
+    # One row per spelling by now.
+    together = F.sum("total_sales").over(Window.partitionBy("canonical_channel"))
+    return per_channel.select("channel", "canonical_channel", F.col("total_sales").alias("channel_sales"),
+                              together.cast("decimal(38,2)").alias("canonical_sales"))
+
+
 def margin_by_category(fact_with_category: DataFrame) -> DataFrame:
     """(category, total_margin); a NULL category forms its own group."""
     return fact_with_category.groupBy("category").agg(_margin_sum().alias("total_margin"))

@@ -66,23 +66,20 @@ def dq_invalid_dates(order_lines: DataFrame) -> DataFrame:
 def _orphans(order_lines: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Lines whose non-NULL key is absent from ``keys`` (exact comparison).
 
-    The orphan keys are found first on the distinct keys of the lines (a
-    small, partially aggregated set), and the lines are then matched against
-    that set, which adaptive execution broadcasts when it is small.
+    One anti-join against the export's rows as they are: the lines are read
+    once, and adaptive execution can split the partition of a hot key.
     """
-    line_keys = order_lines.select(key).where(F.col(key).isNotNull()).distinct()
-    orphan_keys = line_keys.join(keys, key, "left_anti")
-    return order_lines.join(orphan_keys, key, "left_semi").select(*order_lines.columns)
+    return order_lines.where(F.col(key).isNotNull()).join(keys.select(key), key, "left_anti").select(*order_lines.columns)
 
 
 def dq_orphan_customers(order_lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Lines whose customer id is in no row of the customer export."""
-    return _orphans(order_lines, customer_keys(customers), "customer_id")
+    return _orphans(order_lines, customers, "customer_id")
 
 
 def dq_orphan_skus(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines whose sku is in no row of the product export."""
-    return _orphans(order_lines, sku_keys(products), "sku")
+    return _orphans(order_lines, products, "sku")
 
 
 def invalid_product_condition():

@@ -28,7 +28,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bloomstar.functions import parse_date, price_decimal, price_value, quantity_value, round_cents, strip_text
+from bloomstar.functions import (
+    is_integer,
+    is_positive_integer,
+    parse_date,
+    price_decimal,
+    price_for_rounding,
+    price_value,
+    quantity_value,
+    round_cents,
+    strip_text,
+)
 from bloomstar.sources.schemas import SUBMISSION_TEXT_COLUMNS
 
 TRIMMED_TEXT = ["order_id", "customer_id", "sku", "channel"]
@@ -98,7 +108,7 @@ def check_storable(quantity: Column, price_cents: Column) -> Column:
     so they are enforced here, before writing.
     """
     return (
-        quantity.between(INT32_MIN, INT32_MAX)
+        quantity.isNotNull() & quantity.between(INT32_MIN, INT32_MAX)
         & price_cents.isNotNull() & (price_cents > 0) & (price_cents < F.lit(MAX_STORED_PRICE))
     )
 
@@ -123,10 +133,18 @@ def _parsed(submissions: DataFrame) -> DataFrame:
         "*",
         *[strip_text(c).alias(f"_t_{c}") for c in TRIMMED_TEXT],
         quantity_value("quantity").alias("_q"),
+        is_integer("quantity").alias("_q_parses"),
+        is_positive_integer("quantity").alias("_q_positive"),
         price_value("unit_price").alias("_p"),
         price_decimal("unit_price").alias("_p_exact"),
+        round_cents(price_for_rounding("unit_price")).alias("_p_cents"),
         parse_date("order_date").alias("_d"),
-    ).withColumn("_p_cents", round_cents("_p_exact"))
+    )
+
+
+def _joinable(keys: DataFrame, key: str, name: str) -> DataFrame:
+    """Distinct non-empty keys as ``name``, without the partitioning that finding them left."""
+    return keys.select(key).where(F.col(key) != "").distinct().select(F.concat(F.col(key), F.lit("")).alias(name))
 
 
 def _lookup(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
@@ -135,8 +153,10 @@ def _lookup(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
     Spark chooses the strategy from measured sizes: a small key set is
     broadcast; a large one is shuffle-joined, and adaptive execution splits
     the partition of a hot key (one customer may send a third of all forms).
+    It can split only what is shuffled for the join itself, so the keys must
+    not arrive partitioned by ``distinct``; the expression sees to that.
     """
-    k = keys.select(F.col(key).alias(f"_k_{key}")).distinct().withColumn(flag, F.lit(True))
+    k = _joinable(keys, key, f"_k_{key}").withColumn(flag, F.lit(True))
     joined = df.join(k, df[f"_t_{key}"] == k[f"_k_{key}"], "left")
     return joined.drop(f"_k_{key}").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
@@ -148,13 +168,13 @@ def error_code(strict_cents: bool = False) -> Column:
     required = check_required(t["order_id"]) & check_required(t["customer_id"]) & \
         check_required(t["sku"]) & check_required(t["channel"]) & check_required(F.col("order_date"))
     chain = (
-        F.when(q.isNull() | p.isNull(), "malformed")
+        F.when(~F.col("_q_parses") | p.isNull(), "malformed")
         .when(~required, "required")
         .when(~check_length(t["order_id"], KEY_LIMIT), "order_id_too_long")
         .when(~check_length(t["customer_id"], KEY_LIMIT), "customer_id_too_long")
         .when(~check_length(t["sku"], KEY_LIMIT), "sku_too_long")
         .when(~check_length(t["channel"], CHANNEL_LIMIT), "channel_too_long")
-        .when(~check_positive(q), "quantity_not_positive")
+        .when(~F.col("_q_positive"), "quantity_not_positive")
         .when(~check_positive(p), "price_not_positive")
     )
     if strict_cents:
@@ -222,14 +242,14 @@ def split_submissions(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
 def known_customers(submissions: DataFrame, customer_keys: DataFrame) -> DataFrame:
     """(seq, customer_id) of forms whose trimmed customer id is a dimension key."""
     trimmed = submissions.select("seq", strip_text("customer_id").alias("customer_id"))
-    return trimmed.join(customer_keys.select("customer_id").distinct(), "customer_id", "left_semi") \
+    return trimmed.join(_joinable(customer_keys, "customer_id", "customer_id"), "customer_id", "left_semi") \
         .select("seq", "customer_id")
 
 
 def known_skus(submissions: DataFrame, sku_keys: DataFrame) -> DataFrame:
     """(seq, sku) of forms whose trimmed sku is a key of the product dimension."""
     trimmed = submissions.select("seq", strip_text("sku").alias("sku"))
-    return trimmed.join(sku_keys.select("sku").distinct(), "sku", "left_semi").select("seq", "sku")
+    return trimmed.join(_joinable(sku_keys, "sku", "sku"), "sku", "left_semi").select("seq", "sku")
 
 
 def rejection_summary(validated: DataFrame) -> DataFrame:

@@ -115,8 +115,13 @@ def write_star_model(spark: SparkSession, model: m.StarModel, version_dir: str)
 FACT_STORED_COLUMNS = m.FACT_COLUMNS + ["order_month"]
 
 
+FACT_SCHEMA = ("order_id string, customer_id string, sku string, quantity int, unit_price decimal(18,2), order_date date, "
+               "channel string, total_sales decimal(29,2), margin decimal(30,2), order_month date")
+
+
 def read_stored_fact(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FACT_STORED_COLUMNS)
+    """The stored fact; an empty one, or one without any valid date, has the same columns and types."""
+    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_STORED_COLUMNS)
 
 
 def refresh_star_model(spark: SparkSession, model: m.StarModel, warehouse: str,
@@ -153,7 +158,7 @@ def published_model(spark: SparkSession, warehouse: str) -> str | None:
 
 def stored_star(spark: SparkSession, version_dir: str, with_customers: bool = True) -> DataFrame:
     """The enriched fact rebuilt from stored tables of one model version."""
-    fact = spark.read.parquet(f"{version_dir}/fact_orders")
+    fact = read_stored_fact(spark, f"{version_dir}/fact_orders")
     dim_p = spark.read.parquet(f"{version_dir}/dim_products")
     enriched = m.with_product(fact, dim_p)
     if not with_customers:
@@ -190,7 +195,7 @@ def full_refresh_run(spark: SparkSession, source_dir: str, warehouse: str) -> Da
                   f"{warehouse}/quality/dq_report")
 
     def write_dashboard(spark_: SparkSession, version_dir: str) -> None:
-        replace_table(dashboard_tables(stored_star(spark_, version_dir, with_customers=False)).coalesce(1),
+        replace_table(dashboard_tables(stored_star(spark_, version_dir, with_customers=False)),
                       f"{version_dir}/kpi_dashboard")
 
     version_dir, _ = refresh_star_model(spark, model, warehouse, {"kpi_dashboard": write_dashboard})

@@ -9,6 +9,7 @@ tables: nothing is sampled or capped except where a top-k is the feature.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bloomstar.operators import approx as ax
 from bloomstar.operators import forecast as fc
@@ -196,6 +197,11 @@ def sales_by_channel(spark, source_dir):
     return k.sales_by_channel(exports_model(spark, source_dir).fact)
 
 
+def channel_mapping(spark, source_dir):
+    """Sales per exact channel text next to those of all its case and spacing variants."""
+    return k.channel_mapping(exports_model(spark, source_dir).fact)
+
+
 def margin_by_category(spark, source_dir):
     """Margin per product category, NULL category included."""
     return k.margin_by_category(exports_model(spark, source_dir).fact_with_product)
@@ -418,14 +424,19 @@ def customer_cohort_retention(spark, source_dir):
     return retention(exports_model(spark, source_dir).fact)
 
 
+def last_arrival(spark, source_dir):
+    """Day of the newest order form: where the sales history ends, whatever years were mistyped in order dates."""
+    return read_export(spark, source_dir, "order_submissions").agg(F.max("received_at").cast("date")).first()[0]
+
+
 def sales_forecast_next_month(spark, source_dir):
     """Next month's sales per channel and category."""
-    return fc.forecast_next_month(exports_model(spark, source_dir).fact_with_product)
+    return fc.forecast_next_month(exports_model(spark, source_dir).fact_with_product, last_arrival(spark, source_dir))
 
 
 def customer_value_clusters(spark, source_dir):
     """Customers grouped into value segments by recency, frequency and revenue."""
-    return seg.customer_value_clusters(exports_model(spark, source_dir).fact)
+    return seg.customer_value_clusters(exports_model(spark, source_dir).fact, as_of=last_arrival(spark, source_dir))
 
 
 # -- streams ------------------------------------------------------------------------------

@@ -46,7 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         root = _LOCAL_FALLBACK.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="bloomstar-"))
     root = root.rstrip("/")

@@ -36,10 +36,12 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
-        raise OSError(f"could not publish {path}")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    options = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+    options[0] = hadoop.fs.Options.Rename.OVERWRITE
+    # One step, so a reader finds the old file or the new one at any time.
+    hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(
+        fs.makeQualified(tmp), fs.makeQualified(target), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

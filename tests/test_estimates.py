@@ -97,8 +97,9 @@ def test_forecast_on_held_out_month(spark):
 def test_forecast_ignores_stray_future_months(spark):
     star = _synthetic_star(spark, months=24)
     stray = spark.createDataFrame([(dt.date(2027, 3, 1), "web", "Bouquet", D("1.00"))], star.schema)
-    got = forecast.forecast_next_month(star.unionByName(stray)).select("forecast_month").distinct().collect()
-    assert [r[0] for r in got] == [dt.date(2024, 1, 1)]
+    got = forecast.forecast_next_month(star.unionByName(stray), dt.date(2023, 12, 20)) \
+        .groupBy("forecast_month").agg(F.sum("later_lines")).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2024, 1, 1), 1)]
 
 
 def test_customer_clusters_cover_each_customer_once(spark, fact):

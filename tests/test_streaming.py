@@ -126,7 +126,7 @@ def test_each_micro_batch_reads_current_dimensions(spark, scratch_dir):
     exports = os.path.join(scratch_dir, "exports")
     os.makedirs(exports)
     for name in ("customer_master", "product_master", "intake_log"):
-        shutil.copy(export_path(folder, name), export_path(exports, name))
+        shutil.copyfile(export_path(folder, name), export_path(exports, name))
     # Two made-up forms from a customer id that is not in the export yet.
     subs = pq.read_table(export_path(folder, "order_submissions")).slice(0, 2).to_pylist()
     sku = [r for r in pq.read_table(export_path(folder, "product_master")).to_pylist()

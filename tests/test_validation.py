@@ -184,3 +184,22 @@ def test_intake_lateness_across_id_buckets(spark):
         late.append(prev - m if prev is not None and prev > m else 0)
     assert (got.n_forms, got.n_late) == (len(forms), sum(1 for x in late if x > 0))
     assert got.max_late_hours == pytest.approx(max(late) / 60)
+
+
+def test_numbers_beyond_every_type_and_blank_ids(spark):
+    # Made-up forms at the edges of what can be stored.
+    cases = [
+        ("99999999999999999999", "1", "not_storable"), ("-99999999999999999999", "1", "quantity_not_positive"), ("+0", "1", "quantity_not_positive"),
+        ("1", "0.0049999999999999999999999", "not_storable"), ("1", "0.005", None), ("2147483648", "1", "not_storable"),
+    ]
+    forms = spark.createDataFrame(
+        [(i, None, f"W{i}", "C1", "S1", q, p, "2025-03-01", "web") for i, (q, p, _) in enumerate(cases)],
+        "seq long, received_at timestamp_ntz, order_id string, customer_id string, sku string, quantity string, unit_price string, order_date string, channel string")
+    customers = spark.createDataFrame([("C1",), ("",)], "customer_id string")
+    skus = spark.createDataFrame([("S1",), ("",)], "sku string")
+    from bloomstar.operators import validation
+
+    found = {r.seq: r.error_code for r in validation.validate_orders(forms, customers, skus).collect()}
+    assert found == {i: code for i, (_, _, code) in enumerate(cases)}
+    blank = forms.selectExpr("seq", "' ' AS customer_id", "'' AS sku")
+    assert validation.known_customers(blank, customers).count() == validation.known_skus(blank, skus).count() == 0
