@@ -441,17 +441,6 @@ def customer_value_clusters(spark, source_dir):
 
 # -- streams ------------------------------------------------------------------------------
 
-def intake_stream(spark, source_dir, work_dir=None):
-    """Run intake over the submissions as a stream until all have arrived; appended rows."""
-    from bloomstar.streaming.intake_stream import start_intake_stream, stream_appended_orders
-
-    wd = work_dir or fresh_work_dir(spark, "intake-stream")
-    query = start_intake_stream(spark, source_dir, export_path(source_dir, "intake_log"),
-                                f"{wd}/out", f"{wd}/checkpoint", available_now=True)
-    query.awaitTermination()
-    return stream_appended_orders(spark, f"{wd}/out")
-
-
 def _run_monitor(spark, source_dir, start, read, purpose, work_dir=None):
     from bloomstar.streaming.intake_stream import submissions_stream
 

@@ -77,6 +77,12 @@ def publish_version(spark: SparkSession, root: str, version_name: str) -> None:
     write_text_atomically(spark, f"{root.rstrip('/')}/{CURRENT_POINTER}", version_name)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a work folder that the calling job wrote itself."""
+    fs, p = _jvm_path(spark, path)
+    fs.delete(p, True)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as the whole content of the Parquet table at ``path``."""
     df.write.mode("overwrite").parquet(path)
@@ -102,7 +108,8 @@ def read_table(spark: SparkSession, table: str, schema=None) -> DataFrame:
     if is_catalog_table(table):
         return spark.table(table)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table)
+    # Rows lie in the folder itself and in one folder for each load.
+    return reader.option("recursiveFileLookup", True).parquet(table)
 
 
 def write_table(df: DataFrame, table: str, mode: str = "recreate") -> None:
@@ -134,6 +141,17 @@ def append_table(df: DataFrame, table: str) -> None:
         df.write.mode("append").parquet(table)
 
 
+def write_load(df: DataFrame, table: str, load_id: str) -> None:
+    """Append ``df`` as the rows of one load; a repeat of the load replaces its rows.
+
+    A catalog table has no folder for each load, so there a repeat appends again.
+    """
+    if is_catalog_table(table):
+        append_table(df, table)
+    else:
+        df.write.mode("overwrite").parquet(f"{table}/load={load_id}")
+
+
 def recreate_empty_table(spark: SparkSession, table: str, schema) -> None:
     """Drop ``table`` if present and create it empty with ``schema``."""
     if is_catalog_table(table):

@@ -1,31 +1,23 @@
 """Continuous order intake over a stream of submitted forms.
 
-Each micro-batch re-reads the customer and product exports, validates its
-forms, and writes three folders keyed by its batch id, each in overwrite
-mode, so a replayed micro-batch replaces exactly its own output:
-
-    <out>/orders/batch_id=N     appended web orders (ids continue)
-    <out>/rejects/batch_id=N    rejected forms with their reason
-    <out>/_ledger/batch_id=N    one row: the last id this batch used
-
-The first id of batch N follows the last id in the ledger of earlier batches
-(or the largest id of the stored web-order table for the first batch), so
-stopping, restarting from the checkpoint or replaying a batch neither loses,
-repeats nor renumbers any row.  Forms must arrive in seq order.
+Each micro-batch re-reads the customer and product exports and is one load of
+``plans.intake``: accepted forms go to the web-order table, with ids that
+continue there, and the others to the rejects table.  Its load id is made of
+a name kept beside the stream's checkpoint and the number of the micro-batch,
+so stopping, restarting or replaying neither loses, repeats nor renumbers any
+row.  Batch loads may run between two runs of the stream.  Forms must arrive
+in seq order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bloomstar.operators import intake as ops
-from bloomstar.operators import validation as v
-from bloomstar.plans.intake import read_web_orders, validate
+from bloomstar.plans.intake import intake_batch_load, read_web_orders
 from bloomstar.sources.exports import read_export
-from bloomstar.sources.schemas import ORDER_SUBMISSIONS, WEB_ORDER_COLUMNS
-from bloomstar.sources.storage import path_exists
+from bloomstar.sources.schemas import ORDER_SUBMISSIONS
+from bloomstar.sources.storage import new_version_name, path_exists, read_text, write_text_atomically
 
 
 def submissions_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -44,42 +36,27 @@ def submissions_stream(spark: SparkSession, folder: str, file_glob: str | None =
     return reader.parquet(folder)
 
 
-def _last_id_before(spark: SparkSession, out_dir: str, batch_id: int, web_orders_path: str) -> int:
-    ledger = f"{out_dir}/_ledger"
-    if path_exists(spark, ledger):
-        row = (spark.read.parquet(ledger).where(F.col("batch_id") < F.lit(batch_id))
-               .agg(F.max("last_id")).first())
-        if row[0] is not None:
-            return int(row[0])
-    row = read_web_orders(spark, web_orders_path).agg(F.coalesce(F.max("id"), F.lit(0))).first()
-    return int(row[0])
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """A name that lasts as long as the checkpoint."""
+    path = f"{checkpoint}/intake_name"
+    if not path_exists(spark, path):
+        write_text_atomically(spark, path, f"stream-{new_version_name()}")
+    return read_text(spark, path)
 
 
-def intake_batch_writer(exports_dir: str, web_orders_path: str, out_dir: str):
-    """foreachBatch function running intake on one micro-batch."""
+def intake_batch_writer(exports_dir: str, web_orders: str, rejects: str, name: str):
+    """foreachBatch function running intake on one micro-batch of the stream ``name``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        customers = read_export(spark, exports_dir, "customer_master")
-        products = read_export(spark, exports_dir, "product_master")
-        staged = f"{out_dir}/_validated/batch_id={batch_id}"
-        validated = validate(batch, customers, products)
-        keep = [c for c in validated.columns if c not in ("_known_customer", "_known_sku")]
-        validated.select(*keep).write.mode("overwrite").parquet(staged)
-        stored = spark.read.parquet(staged)
-
-        base = _last_id_before(spark, out_dir, batch_id, web_orders_path)
-        accepted = ops.to_web_orders(ops.assign_ids(v.accepted_rows(stored), base))
-        accepted.write.mode("overwrite").parquet(f"{out_dir}/orders/batch_id={batch_id}")
-        v.rejected_rows(stored).write.mode("overwrite").parquet(f"{out_dir}/rejects/batch_id={batch_id}")
-        n = spark.read.parquet(f"{out_dir}/orders/batch_id={batch_id}").count()
-        spark.createDataFrame([(base + n,)], "last_id long").write.mode("overwrite") \
-            .parquet(f"{out_dir}/_ledger/batch_id={batch_id}")
+        intake_batch_load(spark, batch, read_export(spark, exports_dir, "customer_master"),
+                          read_export(spark, exports_dir, "product_master"), web_orders, rejects,
+                          work_dir=f"{web_orders}/_loads", load_id=f"{name}-{batch_id}")
 
     return process
 
 
-def start_intake_stream(spark: SparkSession, exports_dir: str, web_orders_path: str, out_dir: str,
+def start_intake_stream(spark: SparkSession, exports_dir: str, web_orders: str, rejects: str,
                         checkpoint: str, submissions_folder: str | None = None,
                         file_glob: str | None = "order_submissions*.parquet",
                         max_files_per_trigger: int | None = None,
@@ -89,15 +66,16 @@ def start_intake_stream(spark: SparkSession, exports_dir: str, web_orders_path:
     Forms are read from ``submissions_folder`` (default: the exports folder).
     """
     stream = submissions_stream(spark, submissions_folder or exports_dir, file_glob, max_files_per_trigger)
-    return stream_intake(stream, exports_dir, web_orders_path, out_dir, checkpoint, processing_time,
+    return stream_intake(stream, exports_dir, web_orders, rejects, checkpoint, processing_time,
                          available_now)
 
 
-def stream_intake(stream: DataFrame, exports_dir: str, web_orders_path: str, out_dir: str,
+def stream_intake(stream: DataFrame, exports_dir: str, web_orders: str, rejects: str,
                   checkpoint: str, processing_time: str | None = None,
                   available_now: bool = False) -> StreamingQuery:
     """Run intake over an already defined stream of forms (see ``start_intake_stream``)."""
-    writer = (stream.writeStream.foreachBatch(intake_batch_writer(exports_dir, web_orders_path, out_dir))
+    name = stream_name(stream.sparkSession, checkpoint)
+    writer = (stream.writeStream.foreachBatch(intake_batch_writer(exports_dir, web_orders, rejects, name))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -106,15 +84,6 @@ def stream_intake(stream: DataFrame, exports_dir: str, web_orders_path: str, out
     return writer.start()
 
 
-def stream_appended_orders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every web order the stream appended so far."""
-    path = f"{out_dir}/orders"
-    if not path_exists(spark, path):
-        from bloomstar.sources.exports import empty_like
-        from bloomstar.sources.schemas import WEB_ORDERS
-        return empty_like(spark, WEB_ORDERS)
-    return spark.read.parquet(path).select(*WEB_ORDER_COLUMNS)
-
-
-def stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/rejects").drop("batch_id")
+def stream_appended_orders(spark: SparkSession, web_orders: str, checkpoint: str) -> DataFrame:
+    """Every web order that the stream appended so far."""
+    return read_web_orders(spark, web_orders, load_prefix=f"{stream_name(spark, checkpoint)}-")

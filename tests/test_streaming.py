@@ -2,13 +2,16 @@
 across a stop and restart, and unchanged by a replayed micro-batch."""
 
 import os
+import shutil
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from bloomstar.plans import expected_sql
-from bloomstar.sources.exports import export_path
+from bloomstar.operators.intake import list_orders
+from bloomstar.plans import expected_sql, intake
+from bloomstar.sources.exports import export_path, read_export
 from bloomstar.streaming import intake_stream as ist
 from bloomstar.streaming import monitors
 from tests.compare import assert_same_rows
@@ -42,42 +45,90 @@ def exports():
     return folder, duck_over(folder)
 
 
-def run_intake(spark, exports_dir, subs_folder, out, checkpoint):
-    q = ist.start_intake_stream(spark, exports_dir, export_path(exports_dir, "intake_log"), out, checkpoint,
-                                submissions_folder=subs_folder, file_glob="*.parquet",
-                                max_files_per_trigger=1, available_now=True)
-    q.awaitTermination()
-    return q
+def web_orders_copy(exports_dir, scratch) -> str:
+    """A writable web-order table holding the stored web orders."""
+    table = os.path.join(scratch, "web_orders")
+    os.makedirs(table)
+    shutil.copyfile(export_path(exports_dir, "intake_log"), os.path.join(table, "stored.parquet"))
+    return table
+
+
+def run_intake(spark, exports_dir, subs_folder, table, scratch):
+    """Run the stream until everything has arrived; returns all that it appended so far."""
+    checkpoint = os.path.join(scratch, "checkpoint")
+    ist.start_intake_stream(spark, exports_dir, table, os.path.join(scratch, "rejects"), checkpoint,
+                            submissions_folder=subs_folder, file_glob="*.parquet",
+                            max_files_per_trigger=1, available_now=True).awaitTermination()
+    return ist.stream_appended_orders(spark, table, checkpoint)
 
 
 def test_stream_equals_batch_across_restart_and_replay(spark, exports, scratch_dir):
     folder, con = exports
-    staging = os.path.join(scratch_dir, "all")
-    files = split_submissions(folder, staging)
+    files = split_submissions(folder, os.path.join(scratch_dir, "all"))
     arriving = os.path.join(scratch_dir, "arriving")
     os.makedirs(arriving)
-    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    table = web_orders_copy(folder, scratch_dir)
     # First run sees half of the files, then stops.
     for f in files[:2]:
         os.link(f, os.path.join(arriving, os.path.basename(f)))
-    run_intake(spark, folder, arriving, out, ckpt)
-    first = ist.stream_appended_orders(spark, out).count()
-    assert first > 0
+    assert run_intake(spark, folder, arriving, table, scratch_dir).count() > 0
     # The rest arrives; the restarted stream continues from its checkpoint.
     for f in files[2:]:
         os.link(f, os.path.join(arriving, os.path.basename(f)))
-    run_intake(spark, folder, arriving, out, ckpt)
-    appended = ist.stream_appended_orders(spark, out).collect()
-    expected = con.execute(expected_sql.INTAKE_STREAM).fetchall()
-    assert_same_rows(appended, expected, "intake_stream")
-    rejects = ist.stream_rejects(spark, out)
-    assert rejects.count() + len(appended) == spark.read.parquet(*files).count()
-
-    # Replaying micro-batch 1 replaces its own output and changes nothing.
-    batch1 = spark.read.schema(ist.ORDER_SUBMISSIONS).parquet(files[1])
-    writer = ist.intake_batch_writer(folder, export_path(folder, "intake_log"), out)
-    writer(batch1, 1)
-    assert_same_rows(ist.stream_appended_orders(spark, out).collect(), expected, "after replay")
+    appended = run_intake(spark, folder, arriving, table, scratch_dir)
+    expected = con.execute(expected_sql.INTAKE_BATCH_LOAD).fetchall()
+    assert_same_rows(appended.collect(), expected, "stream")
+    rejects = os.path.join(scratch_dir, "rejects")
+    assert intake.read_rejects(spark, rejects).count() + len(expected) == spark.read.parquet(*files).count()
+
+    # Replaying the last micro-batch, finished or not, changes nothing.
+    name = ist.stream_name(spark, os.path.join(scratch_dir, "checkpoint"))
+    last = spark.read.schema(ist.ORDER_SUBMISSIONS).parquet(files[3])
+    ist.intake_batch_writer(folder, table, rejects, name)(last, 3)
+    assert_same_rows(appended.collect(), expected, "finished batch")
+    os.remove(os.path.join(table, "_loads", f"{name}-3", "done"))
+    ist.intake_batch_writer(folder, table, rejects, name)(last, 3)
+    again = ist.stream_appended_orders(spark, table, os.path.join(scratch_dir, "checkpoint"))
+    assert_same_rows(again.collect(), expected, "unfinished batch")
+
+
+def test_stream_and_batch_loads_share_one_id_sequence(spark, exports, scratch_dir):
+    folder, con = exports
+    files = split_submissions(folder, os.path.join(scratch_dir, "all"), 3)
+    arriving = os.path.join(scratch_dir, "arriving")
+    os.makedirs(arriving)
+    table = web_orders_copy(folder, scratch_dir)
+    os.link(files[0], os.path.join(arriving, "a.parquet"))
+    run_intake(spark, folder, arriving, table, scratch_dir)
+    intake.intake_batch_load(spark, spark.read.parquet(files[1]), read_export(spark, folder, "customer_master"),
+                             read_export(spark, folder, "product_master"), table,
+                             os.path.join(scratch_dir, "rejects"), scratch_dir)
+    os.link(files[2], os.path.join(arriving, "c.parquet"))
+    run_intake(spark, folder, arriving, table, scratch_dir)
+    # Files hold consecutive seq ranges, so the table equals that of a single load.
+    assert_same_rows(list_orders(intake.read_web_orders(spark, table)).collect(),
+                     con.execute(expected_sql.APPEND_INTAKE).fetchall(), "stream, batch, stream")
+
+
+def test_retry_appends_what_now_passes(spark, exports, scratch_dir):
+    folder, con = exports
+    table, rejects = web_orders_copy(folder, scratch_dir), os.path.join(scratch_dir, "rejects")
+    subs, customers, products = (read_export(spark, folder, n) for n in
+                                 ("order_submissions", "customer_master", "product_master"))
+    intake.intake_batch_load(spark, subs, customers.where("created_at < '2025-01-01'"), products, table, rejects,
+                             scratch_dir)
+    before = intake.read_web_orders(spark, table).collect()
+    added = intake.retry_rejected_orders(spark, customers, products, table, rejects, scratch_dir).collect()
+    assert len(added) > 0
+    top = max(r.id for r in before)
+    assert sorted(r.id for r in added) == list(range(top + 1, top + 1 + len(added)))
+    assert_same_rows(intake.read_web_orders(spark, table).collect(), before + added, "all kept")
+    without_id = [r[1:] for r in con.execute(expected_sql.APPEND_INTAKE).fetchall()]
+    assert_same_rows([r[1:] for r in before + added], without_id, "one load with all customers")
+    assert_same_rows(intake.read_rejects(spark, rejects).collect(),
+                     con.execute(expected_sql.INTAKE_REJECTS).fetchall(), "rejects")
+    assert intake.retry_rejected_orders(spark, customers, products, table, rejects, scratch_dir).count() == 0
+    assert intake.read_web_orders(spark, table).count() == len(before) + len(added)
 
 
 def _monitor(spark, start, read, exports_dir, subs_folder, work):
@@ -118,10 +169,6 @@ def test_running_kpis_resume_after_stop(spark, exports, scratch_dir):
 
 def test_each_micro_batch_reads_current_dimensions(spark, scratch_dir):
     """A customer added to the export between two micro-batches is known to the second."""
-    import shutil
-
-    import pyarrow as pa
-
     folder = data_dir("sf0.001")
     exports = os.path.join(scratch_dir, "exports")
     os.makedirs(exports)
@@ -138,18 +185,21 @@ def test_each_micro_batch_reads_current_dimensions(spark, scratch_dir):
     schema = pq.read_table(export_path(folder, "order_submissions")).schema
     arriving = os.path.join(scratch_dir, "arriving")
     os.makedirs(arriving)
-    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    table = web_orders_copy(folder, scratch_dir)
+    kpis = os.path.join(scratch_dir, "kpis")
 
     pq.write_table(pa.Table.from_pylist(forms[:1], schema), os.path.join(arriving, "part-000.parquet"))
-    run_intake(spark, exports, arriving, out, ckpt)
-    assert ist.stream_appended_orders(spark, out).count() == 0
-    assert [r.error_code for r in ist.stream_rejects(spark, out).collect()] == ["unknown_customer"]
+    assert run_intake(spark, exports, arriving, table, scratch_dir).count() == 0
+    stored = intake.read_rejects(spark, os.path.join(scratch_dir, "rejects")).collect()
+    assert [r.error_code for r in stored] == ["unknown_customer"]
+    running = _monitor(spark, monitors.start_running_kpis, monitors.read_running_kpis, exports, arriving, kpis)
+    assert [tuple(r) for r in running.collect()] == [(0, 0, 0, 0)]
 
     customers = pq.read_table(export_path(exports, "customer_master"))
     new_row = {**customers.slice(0, 1).to_pylist()[0], "customer_id": "CNEW0000001"}
     pq.write_table(pa.concat_tables([customers, pa.Table.from_pylist([new_row], customers.schema)]),
                    export_path(exports, "customer_master"))
     pq.write_table(pa.Table.from_pylist(forms[1:], schema), os.path.join(arriving, "part-001.parquet"))
-    run_intake(spark, exports, arriving, out, ckpt)
-    appended = ist.stream_appended_orders(spark, out).collect()
-    assert [r.order_id for r in appended] == ["WNEW1"]
+    assert [r.order_id for r in run_intake(spark, exports, arriving, table, scratch_dir).collect()] == ["WNEW1"]
+    running = _monitor(spark, monitors.start_running_kpis, monitors.read_running_kpis, exports, arriving, kpis)
+    assert [tuple(r) for r in running.collect()] == [(1, 1, 1, 10)]
