@@ -114,37 +114,27 @@ def kpi_by_month_channel(fact: DataFrame) -> DataFrame:
     return kpis_by(fact, order_month("order_date").alias("order_month"), F.col("channel"))
 
 
-def kpi_by_country(fact: DataFrame, dim_cust: DataFrame) -> DataFrame:
-    """Headline figures per customer country (NULL covers unknown customers).
+def _with_country(fact: DataFrame, dim_cust: DataFrame) -> DataFrame:
+    return fact.join(dim_cust.select("customer_id", "country"), "customer_id", "left")
 
-    Lines are first reduced to one row per (customer, order) -- the grain
-    the country figures need -- and only then joined to the customer
-    dimension, so the join never sees individual order lines.
-    """
-    per_order = fact.groupBy("customer_id", "order_id").agg(
-        F.sum("total_sales").alias("total_sales"), F.sum("margin").alias("margin"))
-    with_country = per_order.join(dim_cust.select("customer_id", "country"), "customer_id", "left")
-    return kpis_by(with_country, "country")
+
+def kpi_by_country(fact: DataFrame, dim_cust: DataFrame) -> DataFrame:
+    """Headline figures per customer country (NULL covers unknown customers)."""
+    return kpis_by(_with_country(fact, dim_cust), "country")
 
 
 def kpi_cells(fact_with_category: DataFrame, dim_cust: DataFrame) -> DataFrame:
     """Additive cells of (order_month, channel, category, country).
 
     Lines, units, sales and margin sum over any set of cells to the figure
-    for that filter combination; order_count is per cell.  Lines are
-    pre-aggregated per (customer, order, month, channel, category) before
-    the customer dimension is joined for the country.
+    for that filter combination; order_count is per cell.  The distinct count
+    makes Spark aggregate by cell and order first, then by cell.
     """
-    pre = fact_with_category.groupBy(
-        "customer_id", "order_id", order_month("order_date").alias("order_month"), "channel", "category"
+    return _with_country(fact_with_category, dim_cust).groupBy(
+        order_month("order_date").alias("order_month"), "channel", "category", "country"
     ).agg(
-        F.count("*").alias("n"), F.sum("quantity").alias("q"),
-        F.sum("total_sales").alias("total_sales"), F.sum("margin").alias("margin"),
-    )
-    with_country = pre.join(dim_cust.select("customer_id", "country"), "customer_id", "left")
-    return with_country.groupBy("order_month", "channel", "category", "country").agg(
-        F.sum("n").cast("bigint").alias("n_lines"),
-        F.sum("q").cast("bigint").alias("units"),
+        F.count("*").alias("n_lines"),
+        F.sum("quantity").cast("bigint").alias("units"),
         _sales_sum().alias("total_sales"),
         _margin_sum().alias("total_margin"),
         _order_count().alias("order_count"),

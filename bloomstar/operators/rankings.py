@@ -92,3 +92,24 @@ def top_customers_by_country(fact: DataFrame, dim_cust: DataFrame, n: int = 10)
         "country", F.col("rank_in_country").cast("int").alias("rank_in_country"),
         "customer_id", "name", "total_sales",
     )
+
+
+def companion_products(fact: DataFrame, n: int = 10) -> DataFrame:
+    """For each sku the n others that share the most orders with it, ties by sku.
+
+    Each pair of an order is formed once, in one direction, and counted before
+    it moves on.  An order's pairs grow with the square of its different skus,
+    not of its lines.  ``share`` is the part of the sku's orders that hold both.
+    """
+    held = fact.where(F.col("order_id").isNotNull() & F.col("sku").isNotNull()).select("order_id", "sku").distinct()
+    other = held.withColumnRenamed("sku", "companion_sku")
+    pairs = (held.join(other, "order_id").where(F.col("sku") < F.col("companion_sku"))
+             .groupBy("sku", "companion_sku").agg(F.count("*").alias("n_orders")))
+    both_ways = pairs.select(F.inline(F.array(
+        F.struct("sku", "companion_sku", "n_orders"),
+        F.struct(F.col("companion_sku").alias("sku"), F.col("sku").alias("companion_sku"), "n_orders"))))
+    best = top_n_per_group(both_ways, "sku", [F.desc("n_orders"), F.asc("companion_sku")], n, rank_col="position")
+    totals = held.groupBy("sku").agg(F.count("*").alias("_all_orders"))
+    return best.join(totals, "sku").select(
+        "sku", "companion_sku", F.col("position").cast("int").alias("position"), "n_orders",
+        (F.col("n_orders") / F.col("_all_orders")).alias("share"))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bloomstar.functions import month_label, order_month
-from bloomstar.operators.kpis import margin_by_category, sales_by_channel
-from bloomstar.operators.rankings import customer_revenue, top_products
 
 VALUE_TYPE = "decimal(38,6)"
 PANELS = [
@@ -16,49 +14,52 @@ PANELS = [
 ]
 
 
-def _panel(df: DataFrame, panel: str, label, value) -> DataFrame:
-    return df.select(
-        F.lit(panel).alias("panel"),
-        (label if label is not None else F.lit(None).cast("string")).alias("label"),
-        value.cast(VALUE_TYPE).alias("value"),
-    )
+def _figure(panel: str, label: Column, value: Column, value_type: str = VALUE_TYPE) -> Column:
+    return F.struct(F.lit(panel).alias("panel"), label.cast("string").alias("label"),
+                    value.cast(value_type).alias("value"))
+
+
+def headline_panels(fact: DataFrame) -> DataFrame:
+    """The four KPI panels, with a NULL label; an empty slice gives NULL sums and ticket and a count of 0."""
+    kpis = fact.agg(F.sum("total_sales").alias("s"), F.sum("margin").alias("m"),
+                    F.count_distinct("order_id").alias("n"))
+    ticket = F.when(F.col("n") > 0, F.col("s").cast("decimal(38,2)") / F.col("n").cast("decimal(20,0)"))
+    none = F.lit(None)
+    return kpis.select(F.inline(F.array(
+        _figure("total_sales", none, F.col("s")), _figure("total_margin", none, F.col("m")),
+        _figure("order_count", none, F.col("n")), _figure("average_ticket", none, ticket))))
+
+
+def breakdown_panels(fact: DataFrame, top_n: int = 10) -> DataFrame:
+    """The five panels with labels, from one aggregate by panel and label.
+
+    Each line counts once in each panel and is summed in its own task before
+    the shuffle.  Only customers and products are ranked; any other label is a
+    ranking of its own, so every task can drop what is not in a top ``top_n``
+    before rows move.
+    """
+    line_type = "decimal(30,2)"
+    lines = fact.select(F.inline(F.array(
+        _figure("sales_by_month", month_label(order_month("order_date")), F.col("total_sales"), line_type),
+        _figure("sales_by_channel", F.col("channel"), F.col("total_sales"), line_type),
+        _figure("margin_by_category", F.col("category"), F.col("margin"), line_type),
+        _figure("top_customers", F.col("customer_id"), F.col("total_sales"), line_type),
+        _figure("top_products", F.col("sku"), F.col("quantity"), line_type))))
+    ranked = F.col("panel").isin("top_customers", "top_products")
+    sums = lines.where(~ranked | F.col("label").isNotNull()).groupBy("panel", "label").agg(F.sum("value").alias("value"))
+    order = Window.partitionBy("panel", F.when(~ranked, F.col("label"))).orderBy(F.desc("value"), F.asc("label"))
+    return (sums.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= top_n)
+            .select("panel", "label", F.col("value").cast(VALUE_TYPE).alias("value")))
 
 
 def dashboard_tables(fact: DataFrame, top_n: int = 10) -> DataFrame:
-    """(panel, label, value) for the nine panels over ``fact`` (already sliced).
+    """(panel, label, value) for the nine panels over ``fact`` (already sliced), reading it twice.
 
     ``fact`` needs the fact columns plus ``category``; customer attributes are
-    not used.  Each panel is its own aggregate, reduced map-side before its
-    shuffle (a hot customer or sku costs nothing extra), and Spark runs them
-    as one job.  Each reads only the columns it needs: only the monthly
-    panel parses order dates.  With a broadcastable product dimension no
-    panel shuffles order lines, only partial aggregates.  (A single
-    grouping-sets pass was measured slower: it expands every line once per
-    grouping set.)  KPI panels have a NULL label and come from a plain
-    global aggregate, so an empty slice still yields them (NULL sums and
-    ticket, count 0).  The average ticket is the exact decimal quotient
-    rounded half up to six places.
+    not used.  The average ticket is the exact decimal quotient rounded half
+    up to six places.
     """
-    kpis = fact.agg(F.sum("total_sales").alias("s"), F.sum("margin").alias("m"),
-                    F.count_distinct("order_id").alias("n"))
-    ticket = F.when(F.col("n") > 0, F.col("s").cast("decimal(38,2)") / F.col("n").cast("decimal(20,0)"))
-    parts = [
-        _panel(kpis, "total_sales", None, F.col("s")),
-        _panel(kpis, "total_margin", None, F.col("m")),
-        _panel(kpis, "order_count", None, F.col("n")),
-        _panel(kpis, "average_ticket", None, ticket),
-        _panel(fact.groupBy(order_month("order_date").alias("order_month")).agg(F.sum("total_sales").alias("s")),
-               "sales_by_month", month_label("order_month"), F.col("s")),
-        _panel(sales_by_channel(fact), "sales_by_channel", F.col("channel"), F.col("total_sales")),
-        _panel(margin_by_category(fact), "margin_by_category", F.col("category"), F.col("total_margin")),
-        _panel(customer_revenue(fact).orderBy(F.desc("total_sales"), F.asc("customer_id")).limit(top_n),
-               "top_customers", F.col("customer_id"), F.col("total_sales")),
-        _panel(top_products(fact, top_n), "top_products", F.col("sku"), F.col("units")),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return headline_panels(fact).unionByName(breakdown_panels(fact, top_n))
 
 
 def reconcile_kpis(expected: DataFrame, published: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from bloomstar.operators import model as m
 from bloomstar.operators.quality import dq_report
 from bloomstar.operators.reports import dashboard_tables
-from bloomstar.sources.exports import read_export, with_columns_of
+from bloomstar.sources.exports import read_csv_export, read_export, with_columns_of
 from bloomstar.sources.schemas import CUSTOMER_MASTER, ORDER_LINES, PRODUCT_MASTER
 from bloomstar.sources.storage import (
     current_version, new_version_name, publish_version, replace_table, write_table,
@@ -53,12 +53,15 @@ def reload_raw(df: DataFrame, table: str, mode: str = "recreate") -> None:
     write_table(df, table, mode)
 
 
-def load_raw_tables(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
-    """Load the three exports with declared schemas into raw tables; (table_name, n_rows)."""
+def load_raw_tables(spark: SparkSession, source_dir: str, warehouse: str, read=read_export) -> DataFrame:
+    """Load the three exports with declared schemas into raw tables; (table_name, n_rows).
+
+    ``read`` is ``read_export`` for Parquet or ``read_csv_export`` for CSV files.
+    """
     counts = []
     for name, schema in RAW_EXPORTS.items():
         path = raw_table_path(warehouse, name)
-        reload_raw(with_columns_of(read_export(spark, source_dir, name), schema), path)
+        reload_raw(with_columns_of(read(spark, source_dir, name), schema), path)
         stored = spark.read.schema(schema).parquet(path)
         counts.append(stored.agg(F.count("*").alias("n_rows")).select(
             F.lit(name).alias("table_name"), F.col("n_rows").cast("bigint")))
@@ -152,6 +155,13 @@ def refresh_model(spark: SparkSession, source_dir: str, warehouse: str) -> DataF
     return refresh_star_model(spark, model, warehouse)[1]
 
 
+def refresh_from_csv(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
+    """Import the three CSV exports into raw tables, rebuild and publish the model; returns its enriched order rows."""
+    load_raw_tables(spark, source_dir, warehouse, read_csv_export).collect()
+    version_dir, _ = refresh_star_model(spark, read_raw(spark, warehouse), warehouse)
+    return stored_star(spark, version_dir).select(*m.STAR_COLUMNS)
+
+
 def published_model(spark: SparkSession, warehouse: str) -> str | None:
     return current_version(spark, f"{warehouse}/model")
 

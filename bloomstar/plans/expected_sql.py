@@ -395,6 +395,17 @@ SELECT CASE WHEN f.s IS NOT NULL THEN f.m ELSE w.m END AS order_month,
 FROM f FULL OUTER JOIN w ON f.m IS NOT DISTINCT FROM w.m AND f.c IS NOT DISTINCT FROM w.c"""
 
 
+COMPANION_PRODUCTS = f"""{MODEL},
+held AS (SELECT DISTINCT order_id, sku FROM fact_orders WHERE order_id IS NOT NULL AND sku IS NOT NULL),
+pairs AS (SELECT a.sku, b.sku AS companion_sku, CAST(COUNT(*) AS BIGINT) AS n_orders
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.sku <> b.sku GROUP BY 1, 2),
+placed AS (SELECT *, CAST(row_number() OVER (PARTITION BY sku ORDER BY n_orders DESC, companion_sku) AS INTEGER) AS position
+           FROM pairs),
+totals AS (SELECT sku, COUNT(*) AS n FROM held GROUP BY sku)
+SELECT p.sku, p.companion_sku, p.position, p.n_orders, p.n_orders / t.n AS share
+FROM placed p JOIN totals t ON p.sku = t.sku WHERE p.position <= 10"""
+
+
 def by_query() -> dict[str, str]:
     """Query name -> statement, for every query that has one."""
     return {name.lower(): sql for name, sql in globals().items()

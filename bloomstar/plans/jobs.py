@@ -246,6 +246,11 @@ def top_customers_by_country(spark, source_dir):
     return r.top_customers_by_country(mdl.fact, mdl.join_customers)
 
 
+def companion_products(spark, source_dir):
+    """For each product, the ten others that share the most orders with it."""
+    return r.companion_products(exports_model(spark, source_dir).fact)
+
+
 # -- slicing ----------------------------------------------------------------------
 # The parameter values below are the example slices these queries publish:
 # late winter to spring 2024, the two biggest channels, two gift categories.

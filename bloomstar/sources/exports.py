@@ -24,16 +24,24 @@ def read_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(_nullable(EXPORTS[name])).parquet(export_path(source_dir, name))
 
 
-def _read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str = "") -> DataFrame:
-    # Header row, comma separated, a field equal to ``null_value`` (by default
-    # an empty field) is NULL, spaces around values are kept.  A value that
-    # does not fit the declared type becomes NULL instead of failing the load.
+# A code point that Unicode reserves and no text holds: with it as the NULL
+# text, an empty field is NULL and a quoted empty field is an empty text.
+NO_TEXT = "\ufdd0"
+
+
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str = NO_TEXT) -> DataFrame:
+    # Header row, comma separated, quotes doubled inside quotes, spaces and
+    # line breaks kept.  A value that does not fit the declared type becomes
+    # NULL instead of failing the load.  As quoted text may hold line breaks,
+    # each file is read by one task: deliver large exports as several files.
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("nullValue", null_value)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -41,17 +49,22 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value:
     )
 
 
-def load_customers(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
+def read_csv_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read one CSV export, a file or a folder of files named ``{source_dir}/{name}.csv``, with its declared schema."""
+    return _read_csv(spark, f"{source_dir.rstrip('/')}/{name}.csv", _nullable(EXPORTS[name]))
+
+
+def load_customers(spark: SparkSession, path: str, null_value: str = NO_TEXT) -> DataFrame:
     """Customer CSV export -> raw customers."""
     return _read_csv(spark, path, CUSTOMER_MASTER, null_value)
 
 
-def load_products(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
+def load_products(spark: SparkSession, path: str, null_value: str = NO_TEXT) -> DataFrame:
     """Product CSV export -> raw products; ``True``/``False`` read as booleans."""
     return _read_csv(spark, path, PRODUCT_MASTER, null_value)
 
 
-def load_orders(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
+def load_orders(spark: SparkSession, path: str, null_value: str = NO_TEXT) -> DataFrame:
     """Order-line CSV export -> raw order lines; order_date stays text."""
     return _read_csv(spark, path, ORDER_LINES, null_value)
 

@@ -81,3 +81,23 @@ def test_refresh_model_from_exports(spark, scratch_dir):
     wh = os.path.join(scratch_dir, "wh")
     fact = batch.refresh_model(spark, folder, wh)
     assert_same_rows(fact.collect(), duck_over(folder).execute(expected_sql.REFRESH_STAR_MODEL).fetchall(), "model")
+
+
+def test_refresh_from_csv_keeps_every_value(spark, scratch_dir):
+    """Made-up exports whose text holds all that CSV has to quote."""
+    name = 'Ana  "la flor", \\ de\nLoja '
+    files = {
+        "order_lines": "order_id,customer_id,sku,quantity,unit_price,order_date,channel\n"
+                       'O1,C1,S1,2,10.05,2025-1-5,""\nO1,C1,S1,2,10.05,2025-1-5,\n',
+        "customer_master": "customer_id,name,country,segment,created_at\n"
+                           'C1,"' + name.replace('"', '""') + '", Peru,,2023-01-10\n',
+        "product_master": "sku,category,cost,active\nS1,Bouquet,4.00,True\n",
+    }
+    for export, text in files.items():
+        with open(os.path.join(scratch_dir, f"{export}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    rows = batch.refresh_from_csv(spark, scratch_dir, os.path.join(scratch_dir, "wh")).collect()
+    assert sorted((r.channel for r in rows), key=str) == ["", None]
+    assert {(r.name, r.country, r.segment, str(r.total_sales), str(r.cost)) for r in rows} == {
+        (name, " Peru", None, "20.10", "4.00")}
+    assert {str(r.order_date) for r in rows} == {"2025-01-05"}

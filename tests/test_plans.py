@@ -33,6 +33,12 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "order_date" not in scan and "channel" not in scan and "customer_id" not in scan
 
 
+def test_dashboard_reads_order_lines_twice(spark):
+    plan = jobs.kpi_dashboard(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("order_lines.parquet") == 2
+    assert "WindowGroupLimit" in plan  # tasks drop what cannot be in a top ten before rows move
+
+
 def test_hot_customer_join_is_split(spark):
     conf = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
