@@ -8,6 +8,8 @@ Warehouse layout under ``warehouse``::
     model/<version>/stg_orders, stg_products, stg_customers,
                     dim_customers, dim_products,
                     fact_orders (partitioned by order_month), kpi_dashboard
+    model/<version>/fact_orders_months
+                    after an incremental refresh: which version holds each month
 
 A model version is written completely, then published by switching the
 pointer, so readers never see a mix of old and new tables.  A failed build
@@ -16,6 +18,8 @@ leaves the previous version published.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +29,8 @@ from bloomstar.operators.reports import dashboard_tables
 from bloomstar.sources.exports import read_csv_export, read_export, with_columns_of
 from bloomstar.sources.schemas import CUSTOMER_MASTER, ORDER_LINES, PRODUCT_MASTER
 from bloomstar.sources.storage import (
-    current_version, new_version_name, publish_version, replace_table, write_table,
+    current_version, new_version_name, publish_version, read_text, replace_table, write_table,
+    write_text_atomically,
 )
 
 RAW_EXPORTS = {
@@ -89,30 +94,31 @@ def check_dimension_keys(model: m.StarModel) -> None:
         raise ConflictingDimensionKeys(f"dimension keys on conflicting rows (first few): {keys}")
 
 
-def write_star_model(spark: SparkSession, model: m.StarModel, version_dir: str) -> dict[str, str]:
-    """Write staging, dimensions and the fact into ``version_dir``; return their paths.
+def write_dimensions(spark: SparkSession, model: m.StarModel, version_dir: str) -> DataFrame:
+    """Write staging and dimensions into ``version_dir``; returns the fact, not yet written.
 
     Staging is written first and read back, so the dimensions and the fact
     are built from stored tables rather than recomputed from the exports.
     """
-    paths = {n: f"{version_dir}/{n}" for n in
-             ["stg_orders", "stg_products", "stg_customers", "dim_customers", "dim_products", "fact_orders"]}
-    replace_table(model.stg_orders, paths["stg_orders"])
-    replace_table(model.stg_products, paths["stg_products"])
-    replace_table(model.stg_customers, paths["stg_customers"])
-    stg_o = spark.read.parquet(paths["stg_orders"])
-    stg_p = spark.read.parquet(paths["stg_products"])
-    stg_c = spark.read.parquet(paths["stg_customers"])
-    replace_table(m.dim_customers(stg_c), paths["dim_customers"])
-    replace_table(m.dim_products(stg_p), paths["dim_products"])
-    dim_p = spark.read.parquet(paths["dim_products"])
-    fact = m.with_order_month(m.fact_orders(stg_o, dim_p))
-    # Rebalance by month: rows of a month go to the same tasks, so each task
-    # writes few month folders, and adaptive execution splits a big month
-    # into advisory-size partitions and merges small ones (no sampling pass).
-    (fact.hint("rebalance", "order_month")
-     .write.mode("overwrite").partitionBy("order_month").parquet(paths["fact_orders"]))
-    return paths
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        replace_table(df, f"{version_dir}/{name}")
+        return spark.read.parquet(f"{version_dir}/{name}")
+
+    stg_o = stored(model.stg_orders, "stg_orders")
+    stg_p = stored(model.stg_products, "stg_products")
+    stg_c = stored(model.stg_customers, "stg_customers")
+    stored(m.dim_customers(stg_c), "dim_customers")
+    return m.with_order_month(m.fact_orders(stg_o, stored(m.dim_products(stg_p), "dim_products")))
+
+
+def write_fact(fact: DataFrame, path: str) -> None:
+    """Write fact rows with a folder for each month.
+
+    Rebalanced by month: rows of a month go to the same tasks, so each task
+    writes few month folders, and adaptive execution splits a big month into
+    advisory-size partitions and merges small ones (no sampling pass).
+    """
+    fact.hint("rebalance", "order_month").write.mode("overwrite").partitionBy("order_month").parquet(path)
 
 
 FACT_STORED_COLUMNS = m.FACT_COLUMNS + ["order_month"]
@@ -122,9 +128,26 @@ FACT_SCHEMA = ("order_id string, customer_id string, sku string, quantity int, u
                "channel string, total_sales decimal(29,2), margin decimal(30,2), order_month date")
 
 
+def month_versions(spark: SparkSession, path: str) -> dict[str, str] | None:
+    """After an incremental refresh: month folder -> fact folder that holds it."""
+    text = read_text(spark, f"{path}_months")
+    return None if text is None else json.loads(text)
+
+
 def read_stored_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fact; an empty one, or one without any valid date, has the same columns and types."""
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_STORED_COLUMNS)
+    """The stored fact; an empty one, or one without any valid date, has the same columns and types.
+
+    After incremental refreshes its months lie in several versions, at most one for each month.
+    """
+    reader = spark.read.schema(FACT_SCHEMA)
+    months = month_versions(spark, path)
+    if months is None:
+        return reader.parquet(path).select(*FACT_STORED_COLUMNS)
+    fact = spark.createDataFrame([], FACT_SCHEMA)
+    for holder in sorted(set(months.values())):
+        folders = [f"{holder}/{month}" for month in sorted(months) if months[month] == holder]
+        fact = fact.unionByName(reader.option("basePath", holder).parquet(*folders))
+    return fact.select(*FACT_STORED_COLUMNS)
 
 
 def refresh_star_model(spark: SparkSession, model: m.StarModel, warehouse: str,
@@ -138,11 +161,67 @@ def refresh_star_model(spark: SparkSession, model: m.StarModel, warehouse: str,
     root = f"{warehouse}/model"
     name = new_version_name()
     version_dir = f"{root}/{name}"
-    paths = write_star_model(spark, model, version_dir)
+    write_fact(write_dimensions(spark, model, version_dir), f"{version_dir}/fact_orders")
     for writer in (extra_tables or {}).values():
         writer(spark, version_dir)
     publish_version(spark, root, name)
-    return version_dir, read_stored_fact(spark, paths["fact_orders"])
+    return version_dir, read_stored_fact(spark, f"{version_dir}/fact_orders")
+
+
+def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Figures of every month in ``after``, and whether its rows differ from those in ``before``.
+
+    Rows are compared by the number and two 64-bit hash sums of each month, so
+    neither fact is shuffled and the order of rows does not matter.
+    """
+    values = [c for name in m.FACT_COLUMNS for c in (F.col(name), F.col(name).isNull())]
+    sides = after.withColumn("_side", F.lit(1)).unionByName(before.withColumn("_side", F.lit(-1)))
+    is_after = F.col("_side") == 1
+
+    def difference(seed: int):
+        return F.sum((F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)") * F.col("_side")).cast("decimal(28,0)"))
+
+    def afterwards(column: str):
+        return F.coalesce(F.sum(F.when(is_after, F.col(column))), F.lit(0)).cast("decimal(38,2)")
+
+    return sides.groupBy("order_month").agg(
+        F.count_if(is_after).alias("n_lines"), afterwards("total_sales").alias("total_sales"),
+        afterwards("margin").alias("total_margin"),
+        ((F.sum("_side") != 0) | (difference(1) != 0) | (difference(2) != 0)).alias("changed"))
+
+
+def incremental_refresh(spark: SparkSession, model: m.StarModel, warehouse: str) -> DataFrame:
+    """Bring the published model up to date, writing only the months of the fact whose rows changed.
+
+    Returns order_month, n_lines, total_sales, total_margin and changed for
+    each month that has or had rows.  Unchanged months stay in the version
+    that wrote them, so keep versions that a later one refers to.  Without a
+    published model, all months are new.
+    """
+    check_dimension_keys(model)
+    root = f"{warehouse}/model"
+    name = new_version_name()
+    version_dir, previous = f"{root}/{name}", published_model(spark, warehouse)
+    fact = write_dimensions(spark, model, version_dir)
+    before = read_stored_fact(spark, f"{previous}/fact_orders") if previous else spark.createDataFrame([], FACT_SCHEMA)
+    replace_table(compare_months(before, fact), f"{version_dir}/month_changes")
+    report = spark.read.parquet(f"{version_dir}/month_changes")
+
+    months = report.collect()  # one row per calendar month
+    changed = [r.order_month for r in months if r.changed and r.n_lines]
+    path = f"{version_dir}/fact_orders"
+    if changed:
+        known = [x for x in changed if x is not None]
+        write_fact(fact.where(F.col("order_month").isin(known) | (F.lit(None in changed) & F.col("order_month").isNull())),
+                   path)
+    old = month_versions(spark, f"{previous}/fact_orders") if previous else None
+    holders = {}
+    for row in (r for r in months if r.n_lines):
+        folder = f"order_month={row.order_month or '__HIVE_DEFAULT_PARTITION__'}"
+        holders[folder] = path if row.changed else (old[folder] if old is not None else f"{previous}/fact_orders")
+    write_text_atomically(spark, f"{path}_months", json.dumps(holders))
+    publish_version(spark, root, name)
+    return report
 
 
 def refresh_model(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:

@@ -16,10 +16,6 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     # Remove checkpoint files once their DataFrame is no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state (per order, per hour) lives in RocksDB on local disk
-    # rather than on the JVM heap, so large state does not pressure executors.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -101,3 +101,36 @@ def test_refresh_from_csv_keeps_every_value(spark, scratch_dir):
     assert {(r.name, r.country, r.segment, str(r.total_sales), str(r.cost)) for r in rows} == {
         (name, " Peru", None, "20.10", "4.00")}
     assert {str(r.order_date) for r in rows} == {"2025-01-05"}
+
+
+def test_incremental_refresh_writes_changed_months_only(spark, scratch_dir):
+    from bloomstar.operators.model import StarModel
+    from bloomstar.plans import jobs
+
+    folder, wh = data_dir("sf0.001"), os.path.join(scratch_dir, "wh")
+    now = jobs.exports_model(spark, folder)
+    lines = now.order_lines
+    may = F.coalesce(lines.order_date.startswith("2023-05"), F.lit(False))
+    earlier = lines.where(~F.coalesce(lines.order_date.startswith("2025-12"), F.lit(False))).withColumn(
+        "channel", F.when(may, F.lit("web")).otherwise(F.col("channel")))
+    first, _ = batch.refresh_star_model(spark, StarModel(earlier, now.customers, now.products), wh)
+
+    report = {str(r.order_month): r for r in batch.incremental_refresh(spark, now, wh).collect()}
+    assert {month for month, r in report.items() if r.changed} == {"2023-05-01", "2025-12-01"}
+    second = batch.published_model(spark, wh)
+    written = {d for d in os.listdir(f"{second}/fact_orders") if d.startswith("order_month")}
+    assert second != first and written == {"order_month=2023-05-01", "order_month=2025-12-01"}
+    expected = duck_over(folder).execute(expected_sql.REFRESH_STAR_MODEL).fetchall()
+    assert_same_rows(batch.read_stored_fact(spark, f"{second}/fact_orders").collect(), expected, "fact")
+    assert sum(r.n_lines for r in report.values()) == len(expected)
+
+    assert not any(r.changed for r in batch.incremental_refresh(spark, now, wh).collect())
+    third = batch.published_model(spark, wh)
+    assert_same_rows(batch.read_stored_fact(spark, f"{third}/fact_orders").collect(), expected, "same exports again")
+    assert_same_rows(batch.published_dashboard(spark, wh).collect(), jobs.kpi_dashboard(spark, folder).collect(), "panels")
+
+    # Without any order lines every month is reported as emptied.
+    emptied = batch.incremental_refresh(spark, StarModel(lines.limit(0), now.customers, now.products), wh).collect()
+    assert all(r.changed and r.n_lines == 0 and r.total_sales == 0 for r in emptied) and len(emptied) == len(report)
+    last = batch.published_model(spark, wh)
+    assert batch.read_stored_fact(spark, f"{last}/fact_orders").count() == 0
