@@ -9,7 +9,7 @@ from tests.conftest import data_dir
 def test_lists_every_named_query(capsys):
     assert main(["--list"]) == 0
     out = capsys.readouterr().out
-    for name in ("kpi_summary", "validate_submissions", "intake_stream", "dq_null_counts"):
+    for name in ("kpi_summary", "validate_submissions", "stream_running_kpis", "dq_null_counts"):
         assert name in query_names() and name in out
 
 
