@@ -39,7 +39,7 @@ def py_code(form, strict=False):
         return None if x is None else x.strip()
 
     q_text, p_text = strip(form["quantity"]), strip(form["unit_price"])
-    q = int(q_text) if q_text is not None and INT_RE.fullmatch(q_text) and abs(int(q_text)) < 2**63 else None
+    q = int(q_text) if q_text is not None and INT_RE.fullmatch(q_text) else None
     p, exact = None, None
     if p_text is not None:
         low = p_text.lower()
