@@ -1,8 +1,8 @@
 """How much better a target model than a background model predicts each document.
 
 Both are bigram models over one vocabulary and are smoothed alike: the target
-model counts up to ``TARGET`` of the documents given as the target, the
-background model all documents. A word's loss is its negative log-probability after the word before
+model counts the documents given as the target, the background model all
+documents. A word's loss is its negative log-probability after the word before
 it. A document's score is the mean difference of both losses over its words:
 below zero, it reads like the target.
 
@@ -43,9 +43,6 @@ UNSEEN = 0.05
 #: Weight of the single-word model, in occurrences of the word before among a million words.
 PRIOR = 5.0
 
-#: Documents that the target model is made from at most, drawn by a hash of their ids.
-TARGET = 100_000
-
 HALF = "pmod(xxhash64(doc_id), 2)"
 
 
@@ -96,9 +93,8 @@ def losses(counts: np.ndarray, word: np.ndarray, pair: np.ndarray, follows: np.n
 
 def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     """One row for each of ``docs``: doc_id, n_words, target_loss, background_loss and score; ``target`` holds the doc_ids of the target."""
-    chosen = (target.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET)
-              .withColumn("in_target", F.lit(True)))
-    marked = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left")
+    chosen = target.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("in_target", F.lit(True))
+    marked = (docs.select("doc_id", "text").join(chosen.hint("shuffle_hash"), "doc_id", "left")
               .select("text", F.coalesce("in_target", F.lit(False)).alias("in_target"), F.expr(HALF).alias("half")))
     table = count_cells(marked).toArrow()  # at most one row for each cell
     counts = np.zeros((2, 2 * CELLS), dtype=np.float32)

@@ -223,6 +223,12 @@ def test_domain_scores_tell_the_target_apart(spark, docs):
     assert domain_scoring.score_documents(docs, docs.limit(0)).count() == len(ODD) + 2
 
 
+def test_domain_scores_count_every_target_document(spark):
+    corpus = spark.range(120_000).selectExpr("id AS doc_id", "concat_ws(' ', 'w' || id % 1009, 'v' || id % 97, 'u' || id) AS text")
+    # A target of all documents gives two equal models.
+    assert domain_scoring.score_documents(corpus, corpus).where("score IS NULL OR score <> 0").count() == 0
+
+
 def test_packed_rows_hold_every_token_once(docs):
     given = {r.doc_id: r.token_ids for r in bpe.encode_documents(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), WORD_VOCABULARY).collect()}
     parts = collections.defaultdict(dict)
