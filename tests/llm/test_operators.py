@@ -229,6 +229,34 @@ def test_domain_scores_count_every_target_document(spark):
     assert domain_scoring.score_documents(corpus, corpus).where("score IS NULL OR score <> 0").count() == 0
 
 
+def test_domain_scores_equal_models_with_a_count_for_each_pair(spark):
+    pick = random.Random(6)
+    texts = [" ".join(pick.choice(["The", "the", "of", f"w{pick.randrange(40)}", f"x{pick.randrange(300_000)}"]) for _ in range(200)) for _ in range(2000)]
+    corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    half = {r.doc_id: r.half for r in corpus.selectExpr("doc_id", f"{domain_scoring.HALF} AS half").collect()}
+    words = [t.lower().split() for t in texts]
+    vocabulary = max(domain_scoring.LEAST_VOCABULARY, len({w for t in words for w in t}))
+    single, pairs = collections.defaultdict(collections.Counter), collections.defaultdict(collections.Counter)
+    for i, t in enumerate(words):
+        for model in ["background", "target"][: 2 - i % 2]:
+            single[model, half[i]].update(t)
+            pairs[model, half[i]].update(zip(t, t[1:]))
+    totals = {k: sum(c.values()) for k, c in single.items()}
+
+    def loss(i, model):
+        k, out = (model, 1 - half[i]), []
+        for before, word in zip([None, *words[i]], words[i]):
+            alone, prior = 0.95 * single[k][word] / totals[k] + 0.05 / vocabulary, 5e-6 * totals[k]
+            out.append(-np.log(alone if before is None else (pairs[k][before, word] + prior * alone) / (single[k][before] + prior)))
+        return np.mean(out)
+
+    rows = domain_scoring.score_documents(corpus, corpus.where("doc_id % 2 = 0")).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(2000))
+    for r in rows[:300]:
+        assert (r.target_loss, r.background_loss) == pytest.approx((loss(r.doc_id, "target"), loss(r.doc_id, "background")), rel=1e-9)
+        assert r.n_words == 200 and r.score == pytest.approx(r.target_loss - r.background_loss, abs=1e-12)
+
+
 def test_packed_rows_hold_every_token_once(docs):
     given = {r.doc_id: r.token_ids for r in bpe.encode_documents(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), WORD_VOCABULARY).collect()}
     parts = collections.defaultdict(dict)
