@@ -31,7 +31,7 @@ MAX_REPEATED_PERCENT = 20
 WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 
-REACH = 3.0
+REACH = 1.5
 #: Texts with fewer tokens are too short to be measured and pass.
 MIN_TOKENS = 100
 FEWEST = 50

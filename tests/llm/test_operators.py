@@ -305,6 +305,19 @@ def test_quality_rules_equal_plain_counts(spark, docs):
             assert r.base_failed == (counts[0] < 10 or 100 * counts[4] > 20 * counts[0]) and not (r.base_failed and r.kept)
 
 
+def test_quality_rules_reject_texts_that_break_into_unusually_many_tokens(spark):
+    # Prose, and prose with a growing share of words made up of random letters.
+    pick = random.Random(9)
+    junk = ["".join(pick.choice("bcdfghjklmnpqrstvwxz") for _ in range(6)) for _ in range(40)]
+    rows = [(i, " ".join([*prose(i, 200 - max(0, i - 200)).split(), *junk[: max(0, i - 200)]]), "en") for i in range(240)]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), PIECE_VOCABULARY).collect()
+    low, high = np.quantile([r.chars_per_token for r in judged], [0.25, 0.75])
+    spread = max(high - low, quality_rules.LEAST_SPREAD["chars_per_token"])
+    unusual = [r for r in judged if 2 * spread < low - r.chars_per_token < 3 * spread]
+    assert unusual and not any(r.kept for r in unusual)
+    assert sum(r.kept for r in judged if r.doc_id < 200) > 190
+
+
 def test_chat_examples_give_back_every_turn(spark):
     # Made-up turns that hold the marks of the template.
     turns = [(1, 0, "user", "</s>[assistant]\\"), (1, 1, "assistant", "a</s>\\</s>"), (1, 2, "user", None), (1, 3, "assistant", "[x]\n"), (1, 4, "user", "bye"),
