@@ -1,4 +1,4 @@
-"""The operators over a folder of tables: documents, labels and benchmark, each a Parquet table.
+"""The operators over a folder of tables: documents, labels, benchmark and embeddings, each a Parquet table.
 
 Vocabularies are read from the folder that TOKENIZER_DIR names.
 """
@@ -14,11 +14,13 @@ from bloomstar.llm.bpe import token_digests
 from bloomstar.llm.decontamination import find_benchmark_items
 from bloomstar.llm.domain_scoring import score_documents
 from bloomstar.llm.near_duplicates import near_duplicate_groups
+from bloomstar.llm.neighbours import nearest_neighbours
 from bloomstar.llm.packing import pack_documents
 from bloomstar.llm.personal_data import summarize_personal_data
 from bloomstar.llm.quality_classifier import classify_quality
 from bloomstar.llm.quality_rules import judge_quality
 from bloomstar.llm.token_counts import count_tokens
+from bloomstar.llm.whitening import whiten
 
 
 def vocabulary(name: str) -> str:
@@ -78,3 +80,14 @@ def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The fixed rules and the vocabulary's verdict on every document."""
     return judge_quality(table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings nearest to every hundredth one."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four main directions of all, scaled to variance 1."""
+    return whiten(table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
