@@ -19,6 +19,7 @@ from bloomstar.llm.packing import pack_documents
 from bloomstar.llm.personal_data import summarize_personal_data
 from bloomstar.llm.quality_classifier import classify_quality
 from bloomstar.llm.quality_rules import judge_quality
+from bloomstar.llm.token_alignment import align_tokens
 from bloomstar.llm.token_counts import count_tokens
 from bloomstar.llm.whitening import whiten
 
@@ -91,3 +92,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding along the four main directions of all, scaled to variance 1."""
     return whiten(table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level vocabulary's tokens line up with those of a piece vocabulary in every document."""
+    return align_tokens(table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
