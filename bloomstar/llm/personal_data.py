@@ -91,24 +91,25 @@ def _literal(pattern: str) -> str:
 
 
 def _placed(name: str) -> str:
-    """Matches with their positions and surroundings, from the matches and the gaps between them."""
+    """Matches that pass their check, with their positions and surroundings, from the matches and the gaps between them."""
+    check = CHECKS[name].replace("x.value", f"m.value_{name}")
     return f"""aggregate(
         arrays_zip(value_{name}, gap_{name}, slice(gap_{name}, 2, 2147483647)),
         named_struct('at', 0, 'found', CAST(array() AS {_FOUND})),
         (so_far, m) -> named_struct(
             'at', so_far.at + char_length(m.gap_{name}) + coalesce(char_length(m.value_{name}), 0),
-            'found', IF(m.value_{name} IS NULL, so_far.found, array_append(so_far.found, named_struct(
+            'found', IF(m.value_{name} IS NULL OR NOT ({check}), so_far.found, array_append(so_far.found, named_struct(
                 'start', so_far.at + char_length(m.gap_{name}), 'end', so_far.at + char_length(m.gap_{name}) + char_length(m.value_{name}),
                 'value', m.value_{name}, 'before', right(m.gap_{name}, 24), 'after', left(m.`2`, 1))))),
         done -> done.found)"""
 
 
 def _candidates(name: str, kind: str, base: bool) -> str:
-    """Checked matches of one pattern with the labelers' votes."""
+    """Matches of one pattern with the labelers' votes."""
     votes = f"""'form', {FORM[kind]}, 'parts', {KNOWN_PARTS[kind]},
         'context', IF(lower(x.before) RLIKE '{AGAINST}', -1, IF(lower(x.before) RLIKE '{CUES[kind]}', 1, 0)),
         'quoted', IF(x.before RLIKE '["\\'=:] ?$', 1, 0), 'apart', IF(x.after RLIKE '^[A-Za-z0-9]', 0, 1)"""
-    return f"transform(filter(found_{name}, x -> {CHECKS[name]}), x -> named_struct('start', x.start, 'kind', '{kind}', 'end', x.end, 'base', {str(base).lower()}, {votes}))"
+    return f"transform(found_{name}, x -> named_struct('start', x.start, 'kind', '{kind}', 'end', x.end, 'base', {str(base).lower()}, {votes}))"
 
 
 def with_candidates(docs: DataFrame) -> DataFrame:
@@ -195,17 +196,23 @@ def train_span_classifier(docs: DataFrame) -> dict[str, float]:
     return fit_span_classifier(sorted(rows))
 
 
-def find_personal_data(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """``docs`` with ``spans``: an array of (start, order, end, kind, base), by start and then kind.
-
-    ``weights`` are those of a classifier trained before; without them it is trained on ``docs``.
-    """
+def _with_spans(docs: DataFrame, weights: dict[str, float] | None) -> DataFrame:
+    """``row``, text and spans of each of ``docs``; in ``row`` its columns keep out of the way of those made here."""
     weights = train_span_classifier(docs) if weights is None else weights
     odds = " + ".join([*(f"{weights.get(f, 0.0)!r}D * x.{f}" for f in FEATURES), "CASE x.kind " + " ".join(f"WHEN '{k}' THEN {weights.get(k, 0.0)!r}D" for k in KINDS) + " END"])
     order = _ORDER.replace("CASE kind", "CASE x.kind")
     chosen = f"concat(base_spans, filter(further_spans, x -> {odds} > 0))"
     spans = f"array_sort(transform({chosen}, x -> named_struct('start', x.start, 'order', {order}, 'end', x.end, 'kind', x.kind, 'base', x.base)))"
-    return with_candidates(docs.drop("spans")).withColumn("spans", F.expr(f"coalesce({spans}, array())")).drop("base_spans", "further_spans")
+    apart = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), "text")
+    return with_candidates(apart).select("row", "text", F.expr(f"coalesce({spans}, array())").alias("spans"))
+
+
+def find_personal_data(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """``docs`` with ``spans``: an array of (start, order, end, kind, base), by start and then kind; a column of that name is replaced.
+
+    ``weights`` are those of a classifier trained before; without them it is trained on ``docs``.
+    """
+    return _with_spans(docs.drop("spans"), weights).select("row.*", "spans")
 
 
 def summarize_personal_data(docs: DataFrame) -> DataFrame:
@@ -226,7 +233,6 @@ def mask_personal_data(docs: DataFrame, weights: dict[str, float] | None = None)
             'at', greatest(so_far.at, x.end),
             'parts', IF(x.start < so_far.at, so_far.parts, concat(so_far.parts, array(substring(text, so_far.at + 1, x.start - so_far.at), concat('<', upper(x.kind), '>'))))),
         done -> concat(array_join(done.parts, ''), substring(text, done.at + 1))) END"""
-    out = find_personal_data(docs, weights).withColumn("text", F.expr(masked))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), F.lit(0).cast("long")))
-    return out.select(docs.columns)
+    out = _with_spans(docs, weights).select("row", F.expr(masked).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.coalesce(F.char_length("text").cast("long"), F.lit(0).cast("long"))}
+    return out.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
