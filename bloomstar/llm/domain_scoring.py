@@ -39,8 +39,8 @@ from bloomstar.session import materialize
 #: Share of a model's words that is spread evenly over the vocabulary.
 UNSEEN = 0.05
 
-#: The vocabulary is taken to have at least so many words, so that an unknown word is as unlikely in a small corpus as in a larger one.
-LEAST_VOCABULARY = 1 << 18
+#: The vocabulary is taken to have so many words besides those of the corpus, so that an unknown word is unlikely in a small corpus, too.
+FURTHER_VOCABULARY = 1 << 18
 
 #: Weight of the single-word model, in occurrences of the word before among a million words.
 PRIOR = 5.0
@@ -166,7 +166,7 @@ def count_keys(chunks: DataFrame, ranges: int) -> DataFrame:
 def losses(counts: np.ndarray, total: int, vocabulary: int, word: np.ndarray, pair: np.ndarray, follows: np.ndarray) -> np.ndarray:
     """Negative log-probability of each word; a text's first word is judged by the single-word model."""
     total = max(1, total)
-    single = (1 - UNSEEN) * counts[word] / total + UNSEEN / max(LEAST_VOCABULARY, vocabulary)
+    single = (1 - UNSEEN) * counts[word] / total + UNSEEN / (FURTHER_VOCABULARY + vocabulary)
     before, prior = counts[np.roll(word, 1)], PRIOR * total / 1e6
     after = (counts[pair] + prior * single) / (before + prior)
     return -np.log(np.where(follows, after, single))

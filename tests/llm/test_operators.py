@@ -235,7 +235,7 @@ def test_domain_scores_equal_models_with_a_count_for_each_pair(spark):
     corpus = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     half = {r.doc_id: r.half for r in corpus.selectExpr("doc_id", f"{domain_scoring.HALF} AS half").collect()}
     words = [t.lower().split() for t in texts]
-    vocabulary = max(domain_scoring.LEAST_VOCABULARY, len({w for t in words for w in t}))
+    vocabulary = domain_scoring.FURTHER_VOCABULARY + len({w for t in words for w in t})
     single, pairs = collections.defaultdict(collections.Counter), collections.defaultdict(collections.Counter)
     for i, t in enumerate(words):
         for model in ["background", "target"][: 2 - i % 2]:
