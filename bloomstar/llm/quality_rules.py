@@ -6,11 +6,12 @@ tokens that are single bytes, and the entropy of its tokens against the most
 that so many tokens could have. Text that was not written as prose of its
 language breaks into more tokens than usual. What is usual is measured over
 all texts of the language: a value beyond ``REACH`` times the spread between
-the quartiles, counted from the nearer quartile, fails.
+the quartiles, counted from the nearer quartile, fails. Short texts vary more and
+get wider bands.
 
-A null or empty text has no words, so it fails. Languages with fewer than
-``FEWEST`` texts, and texts without language, are held to the values of all
-texts. Repeated rows are judged alike; texts are read whole.
+A null or empty text has no words, so it fails. The fewer texts a language has,
+the more the values of all texts count for it; texts without language are held
+to those alone. Repeated rows are judged alike; texts are read whole.
 """
 
 from __future__ import annotations
@@ -32,9 +33,10 @@ WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 
 REACH = 1.5
-#: Texts with fewer tokens are too short to be measured and pass.
-MIN_TOKENS = 100
-FEWEST = 50
+#: Bands are wider for short texts: by two fifths for one of so many tokens, and ten times for one of a tenth.
+SHORT = 100
+#: The values of all texts count as so many texts of each language.
+USUAL_TEXTS = 50
 #: Spreads are taken to be at least this wide.
 LEAST_SPREAD = {"chars_per_token": 0.1, "byte_share": 0.01, "evenness": 0.02}
 
@@ -102,7 +104,7 @@ def load_fertility(path: str) -> Fertility:
 
 
 def measure_quality(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """doc_id, lang, the counts behind the fixed rules, and the three measures of the vocabulary (null for texts too short to tell)."""
+    """doc_id, lang, the counts behind the fixed rules, and the three measures of the vocabulary (null for texts without tokens)."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fertility = load_fertility(vocabulary)
@@ -114,7 +116,7 @@ def measure_quality(docs: DataFrame, vocabulary: str) -> DataFrame:
                 chars = np.concatenate([[0], np.cumsum(point[words.ends] - point[words.starts])])
                 word_chars = np.diff(chars[words.first])
                 tokens, bytes_, entropy = fertility.measure(words)
-                none = tokens < MIN_TOKENS
+                none = tokens == 0
                 some = np.maximum(tokens, 1)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a),
@@ -122,34 +124,39 @@ def measure_quality(docs: DataFrame, vocabulary: str) -> DataFrame:
                     pa.array(_per_text(_IS_SYMBOL[words.data], text_cuts)),
                     pa.array(repeated_lines(words, ends)), pa.array(repeated_words(words)),
                     pa.array(word_chars / some, mask=none), pa.array(bytes_ / some, mask=none),
-                    pa.array(entropy / np.log2(some + 1), mask=none),
-                ], names=["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *LEAST_SPREAD])
+                    pa.array(entropy / np.log2(some + 1), mask=none), pa.array(tokens, pa.int64()),
+                ], names=["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *LEAST_SPREAD, "n_tokens"])
 
     return docs.select("doc_id", "lang", "text").mapInArrow(
         measure, "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-        + ", ".join(f"{m} double" for m in LEAST_SPREAD))
+        + ", ".join(f"{m} double" for m in LEAST_SPREAD) + ", n_tokens long")
 
 
-def _bands(*names: str) -> list:
-    out = []
-    for m in names:
-        low, high = (F.percentile_approx(m, q, 1000) for q in (0.25, 0.75))
-        spread = F.greatest(high - low, F.lit(LEAST_SPREAD[m])) * REACH
-        out.append(F.struct((low - spread).alias("low"), (high + spread).alias("high")).alias(f"{m}_band"))
-    return out
+def _quartiles(suffix: str) -> list:
+    return [F.percentile_approx(m, [0.25, 0.75], 1000).alias(m + suffix) for m in LEAST_SPREAD]
+
+
+def usual_values(measured: DataFrame) -> DataFrame:
+    """For each language, NULL too, the quartiles of each measure, drawn towards those of all texts the fewer texts it has."""
+    own = measured.groupBy("lang").agg(F.when(F.col("lang").isNotNull(), F.count("n_tokens")).otherwise(0).alias("texts"), *_quartiles("_own"))
+    both = own.crossJoin(measured.agg(*_quartiles("_all")))  # a single row
+
+    def blend(m: str):
+        return F.coalesce(F.zip_with(f"{m}_own", f"{m}_all", lambda x, y: (x * F.col("texts") + y * USUAL_TEXTS) / (F.col("texts") + USUAL_TEXTS)), f"{m}_all")
+
+    return both.select(F.col("lang").alias("of_lang"), *(blend(m).alias(f"{m}_usual") for m in LEAST_SPREAD))
 
 
 def judge_quality(docs: DataFrame, vocabulary: str) -> DataFrame:
     """One row for each of ``docs``: doc_id, the counts, base_failed, kept, and the measures behind the verdict."""
     measured = materialize(measure_quality(docs, vocabulary), "quality")
-    bands = measured.groupBy("lang").agg(F.count("*").alias("texts"), *_bands(*LEAST_SPREAD)).where(f"lang IS NOT NULL AND texts >= {FEWEST}").drop("texts")
-    usual = measured.agg(*_bands(*LEAST_SPREAD)).select(*(F.col(f"{m}_band").alias(f"{m}_usual") for m in LEAST_SPREAD))
+    usual = materialize(usual_values(measured), "usual-values")
     base_failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
-    fits = F.lit(True)
+    fits, wider = F.lit(True), F.sqrt(1 + (SHORT / F.greatest("n_tokens", F.lit(1))) ** 2)
     for m in LEAST_SPREAD:
-        band = F.coalesce(f"{m}_band", f"{m}_usual")
-        fits &= F.coalesce(F.col(m).between(band["low"], band["high"]), F.lit(True))
-    # ``usual`` is a single row.
-    return (measured.join(bands, "lang", "left").join(F.broadcast(usual))
+        low, high = F.col(f"{m}_usual")[0], F.col(f"{m}_usual")[1]
+        reach = F.greatest(high - low, F.lit(LEAST_SPREAD[m])) * REACH * wider
+        fits &= F.coalesce(F.col(m).between(low - reach, high + reach), F.lit(True))
+    return (measured.join(usual, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
             .withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & fits)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *LEAST_SPREAD))
