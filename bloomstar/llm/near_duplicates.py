@@ -195,7 +195,8 @@ def family_links(sketched: DataFrame, percent: int, bands: int) -> DataFrame:
                     links += meeting.join(int(held), np.frombuffer(sets[i].as_buffer(), np.uint8))
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    members = sketched.where("node IS NOT NULL").select(F.explode("keys").alias("key"), "node", "bits")
+    # Equal sets are one member, or a common text would send all its copies to each of its keys.
+    members = sketched.where("node IS NOT NULL").dropDuplicates(["node"]).select(F.explode("keys").alias("key"), "node", "bits")
     return members.repartition("key").sortWithinPartitions("key", "node").mapInArrow(meet, "a long, b long")
 
 
@@ -272,7 +273,8 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     groups = connected_components(confirmed_links(docs, members, size, percent))
     rows = (sketched.join(groups, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component")))
-    smallest = rows.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("least"))
+    # Stored, so that Spark deals out both sides for the join itself and can split a large group.
+    smallest = materialize(rows.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("least")), "smallest-ids")
     return rows.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), (F.coalesce("least", "doc_id").eqNullSafe(F.col("doc_id"))).alias("kept"))
 
