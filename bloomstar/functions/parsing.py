@@ -46,10 +46,25 @@ def is_positive_integer(text: "Column | str") -> Column:
     return F.coalesce(strip_text(text).rlike(r"^[+]?[0-9]*[1-9][0-9]*\z"), F.lit(False))
 
 
+def _exponent_written_out(text: Column) -> Column:
+    """A number in exponent notation as plain decimals, cut after the third; NULL from 10^25 on."""
+    def part(n: int) -> Column:
+        return F.regexp_extract(text, r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)\z", n)
+
+    digits = F.ltrim(F.concat(part(2), part(3)), F.lit("0"))
+    # A huge exponent is as good as 10^9, as no price has that many digits.
+    exponent = F.coalesce(part(4).try_cast("int"), F.when(part(4).startswith("-"), -10**9).otherwise(10**9))
+    point = (exponent - F.length(part(3)) + F.length(digits)).cast("int")
+    spread = F.concat(F.repeat(F.lit("0"), F.least(-point, F.lit(3))), digits, F.repeat(F.lit("0"), F.lit(28)))
+    whole = F.greatest(point, F.lit(0))
+    return F.when(point <= 25, F.concat(part(1), F.lit("0"), F.substring(spread, 1, whole), F.lit("."), F.substring(spread, whole + 1, 3)))
+
+
 def price_for_rounding(text: "Column | str") -> Column:
     """As ``price_decimal``, cut after the third decimal, which alone decides how the price rounds to cents."""
-    t = F.regexp_replace(strip_text(text), r"^([+-]?[0-9]*\.[0-9]{3})[0-9]+\z", "$1")
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(EXACT_PRICE_TYPE))
+    t = strip_text(text)
+    plain = F.when(t.rlike("[eE]"), _exponent_written_out(t)).otherwise(F.regexp_replace(t, r"^([+-]?[0-9]*\.[0-9]{3})[0-9]+\z", "$1"))
+    return F.when(t.rlike(DECIMAL_PATTERN), plain.try_cast(EXACT_PRICE_TYPE))
 
 
 def price_decimal(text: "Column | str") -> Column:

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from bloomstar.functions import (
-    UNICODE_WHITESPACE, format_price, parse_date, price_decimal, price_value, quantity_value,
+    UNICODE_WHITESPACE, format_price, parse_date, price_decimal, price_for_rounding, price_value, quantity_value,
     round_cents, strip_text,
 )
 
@@ -80,3 +80,10 @@ def test_format_price(spark):
 def test_format_price_null(spark):
     df = spark.createDataFrame([(None,)], "v decimal(18,2)")
     assert df.select(format_price(F.col("v"))).first()[0] is None
+
+
+def test_prices_in_exponent_notation_round_once(spark):
+    cases = {"4.99999999999999999999999e-3": "0.00", "5e-3": "0.01", "1.005e0": "1.01", "1.2345E2": "123.45", ".5e1": "5.00", "12e+2": "1200.00", "0.0000012e9": "1200.00",
+             "1e-999999999999": "0.00", "1e999999999999": None, "1e16": "10000000000000000.00", "1e30": None, "-1.5e-2": "-0.02", "00012.e-1": "1.20", "0e5": "0.00"}
+    rows = one_col(spark, list(cases)).select("v", round_cents(price_for_rounding("v")).cast("string").alias("c")).collect()
+    assert {r.v: r.c for r in rows} == {k: v for k, v in cases.items()}
