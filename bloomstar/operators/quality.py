@@ -203,3 +203,16 @@ def channel_variants(order_lines: DataFrame) -> DataFrame:
     return per_value.select(
         folded.alias("canonical"), "channel", F.col("n_lines").cast("bigint").alias("n_lines"),
         F.count("*").over(Window.partitionBy(folded)).cast("bigint").alias("n_variants"))
+
+
+def dq_conflicting_orders(order_lines: DataFrame) -> DataFrame:
+    """Order ids whose lines name more than one customer, date or channel, NULL being a value too.
+
+    Lines are first counted by order and exact values, which takes care of an
+    id that very many lines carry.
+    """
+    columns = {"n_customers": "customer_id", "n_dates": "order_date", "n_channels": "channel"}
+    distinct = order_lines.where(F.col("order_id").isNotNull()).groupBy("order_id", *columns.values()).agg(F.count("*").alias("n"))
+    counts = distinct.groupBy("order_id").agg(
+        F.sum("n").cast("bigint").alias("n_rows"), *[F.size(F.collect_set(F.struct(c))).cast("bigint").alias(name) for name, c in columns.items()])
+    return counts.where(F.greatest(*columns) > 1)

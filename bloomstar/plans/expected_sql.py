@@ -406,6 +406,60 @@ SELECT p.sku, p.companion_sku, p.position, p.n_orders, p.n_orders / t.n AS share
 FROM placed p JOIN totals t ON p.sku = t.sku WHERE p.position <= 10"""
 
 
+DQ_CONFLICTING_ORDERS = """
+SELECT * FROM (
+  SELECT order_id, COUNT(*) AS n_rows,
+         COUNT(DISTINCT customer_id) + MAX(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS n_customers,
+         COUNT(DISTINCT order_date) + MAX(CASE WHEN order_date IS NULL THEN 1 ELSE 0 END) AS n_dates,
+         COUNT(DISTINCT channel) + MAX(CASE WHEN channel IS NULL THEN 1 ELSE 0 END) AS n_channels
+  FROM order_lines WHERE order_id IS NOT NULL GROUP BY order_id)
+WHERE n_customers > 1 OR n_dates > 1 OR n_channels > 1"""
+
+PRICE_AS_OF = f"""
+WITH accepted AS ({ACCEPTED_SUBMISSIONS}), fact AS ({FACT_ORDERS}),
+paid AS (SELECT sku, order_date, CAST(SUM(total_sales) AS DOUBLE) / SUM(quantity) AS price
+         FROM fact WHERE order_date IS NOT NULL GROUP BY sku, order_date)
+SELECT a.seq, a.sku, a.order_date, a.unit_price, p.order_date AS last_date, p.price AS last_price,
+       CAST(a.unit_price AS DOUBLE) / p.price AS price_ratio
+FROM accepted a ASOF LEFT JOIN paid p ON a.sku = p.sku AND a.order_date > p.order_date"""
+
+SALES_CHANGE_DRIVERS = f"""
+{MODEL}, months AS (
+  SELECT category, sku, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+         SUM(total_sales) AS sales, SUM(quantity) AS units
+  FROM fact_p WHERE order_date IS NOT NULL GROUP BY ALL),
+present AS (SELECT DISTINCT order_month, category FROM months),
+skus AS (
+  SELECT COALESCE(n.order_month, CAST(b.order_month + INTERVAL 1 YEAR AS DATE)) AS order_month,
+         CASE WHEN n.sku IS NULL THEN b.category ELSE n.category END AS category,
+         n.sales AS s, n.units AS u, b.sales AS s0, b.units AS u0
+  FROM months n FULL JOIN months b ON n.sku = b.sku AND n.order_month = CAST(b.order_month + INTERVAL 1 YEAR AS DATE))
+SELECT p.order_month, p.category, CAST(SUM(COALESCE(s, 0)) AS DECIMAL(38,2)), CAST(SUM(COALESCE(s0, 0)) AS DECIMAL(38,2)),
+       SUM(COALESCE((u - u0) * (CAST(s0 AS DOUBLE) / u0), 0)),
+       SUM(COALESCE((CAST(s AS DOUBLE) / u - CAST(s0 AS DOUBLE) / u0) * u, 0)),
+       CAST(SUM(CASE WHEN s IS NULL THEN -s0 WHEN s0 IS NULL THEN s ELSE 0 END) AS DECIMAL(38,2))
+FROM present p JOIN skus k ON p.order_month = k.order_month AND p.category IS NOT DISTINCT FROM k.category
+GROUP BY p.order_month, p.category"""
+
+PURCHASE_SEQUENCES = f"""
+{MODEL}, bought AS (
+  SELECT DISTINCT customer_id, order_date, sku FROM fact_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+visits AS (
+  SELECT customer_id, order_date, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY order_date) AS visit,
+         COUNT(*) OVER (PARTITION BY customer_id) AS n_visits
+  FROM (SELECT DISTINCT customer_id, order_date FROM bought)),
+numbered AS (SELECT * FROM bought JOIN visits USING (customer_id, order_date)),
+pairs AS (
+  SELECT a.sku, b.sku AS next_sku, COUNT(DISTINCT a.customer_id) AS n_customers
+  FROM numbered a JOIN numbered b ON a.customer_id = b.customer_id AND b.visit = a.visit + 1 GROUP BY ALL),
+placed AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY sku ORDER BY n_customers DESC, next_sku) AS position FROM pairs)
+SELECT p.sku, p.next_sku, CAST(p.position AS INT), p.n_customers,
+       p.n_customers / (SELECT COUNT(DISTINCT customer_id) FROM numbered n WHERE n.sku = p.sku AND visit < n_visits),
+       (SELECT COUNT(DISTINCT customer_id) FROM numbered n WHERE n.sku = p.next_sku AND visit > 1)
+         / (SELECT COUNT(DISTINCT customer_id) FROM visits WHERE n_visits > 1)
+FROM placed p WHERE p.position <= 10"""
+
+
 def by_query() -> dict[str, str]:
     """Query name -> statement, for every query that has one."""
     return {name.lower(): sql for name, sql in globals().items()

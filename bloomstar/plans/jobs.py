@@ -20,7 +20,10 @@ from bloomstar.operators import quality as q
 from bloomstar.operators import rankings as r
 from bloomstar.operators import reports as rp
 from bloomstar.operators import segmentation as seg
+from bloomstar.operators import sketches as sk
 from bloomstar.operators import slicing as s
+from bloomstar.operators import suggestions as sug
+from bloomstar.operators import trends as t
 from bloomstar.operators import validation as v
 from bloomstar.plans import batch
 from bloomstar.plans.intake import validate
@@ -154,6 +157,17 @@ def channel_variants(spark, source_dir):
     return q.channel_variants(read_export(spark, source_dir, "order_lines"))
 
 
+def dq_conflicting_orders(spark, source_dir):
+    """Order ids whose lines name different customers, dates or channels."""
+    return q.dq_conflicting_orders(read_export(spark, source_dir, "order_lines"))
+
+
+def key_suggestions(spark, source_dir):
+    """For each unknown customer id and sku of the order lines, the known key it was probably mistyped from."""
+    mdl = exports_model(spark, source_dir)
+    return sug.key_suggestions(mdl.order_lines, m.customer_keys(mdl.customers), m.sku_keys(mdl.products))
+
+
 def data_quality_review(spark, source_dir):
     """Every raw-data check as one count per check, zeros included."""
     mdl = exports_model(spark, source_dir)
@@ -240,6 +254,27 @@ def kpi_cells(spark, source_dir):
     return k.kpi_cells(mdl.fact_with_product, mdl.join_customers)
 
 
+def kpi_sketch_cells(spark, source_dir):
+    """Sales, estimated orders and average ticket per year and country, from stored cells that combine."""
+    cells = materialize(sk.sketch_cells(exports_model(spark, source_dir).star), "kpi-cells")
+    return sk.kpis_from_cells(cells, F.year("order_month").alias("order_year"), "country").drop("total_margin")
+
+
+def price_as_of(spark, source_dir):
+    """Each accepted web order next to the last price paid for its product before that day."""
+    return t.price_as_of(accepted_submissions(spark, source_dir), exports_model(spark, source_dir).fact)
+
+
+def sales_change_drivers(spark, source_dir):
+    """Monthly sales per category against the year before, split into volume, price and range effects."""
+    return t.sales_change_drivers(exports_model(spark, source_dir).fact_with_product)
+
+
+def purchase_sequences(spark, source_dir):
+    """For each product, the ten products that most customers buy on their next purchase day."""
+    return t.purchase_sequences(exports_model(spark, source_dir).fact)
+
+
 def top_customers_by_country(spark, source_dir):
     """The ten customers with the most revenue within each country."""
     mdl = exports_model(spark, source_dir)

@@ -116,3 +116,26 @@ def test_customer_clusters_cover_each_customer_once(spark, fact):
     sample = out.limit(20).collect()
     for r in sample:
         assert rfm[r.customer_id].frequency == r.frequency
+
+
+def test_order_counts_of_any_cells_combine(spark):
+    """Merged sketches against exact counts, for every single filter value and for all cells."""
+    from bloomstar.operators.sketches import kpis_from_cells, sketch_cells
+    from bloomstar.plans.jobs import star_orders
+    from tests.conftest import data_dir
+
+    star = star_orders(spark, data_dir("sf0.01")).cache()
+    cells = sketch_cells(star).cache()
+    for key in ("channel", "country", "category", None):
+        keys = [key] if key else []
+        exact = {r[0] if key else None: r for r in star.groupBy(*keys).agg(
+            F.count_distinct("order_id").alias("n"), F.sum("total_sales").alias("s")).collect()}
+        got = {r[0] if key else None: r for r in kpis_from_cells(cells, *keys).collect()}
+        assert set(got) == set(exact)
+        for value, row in got.items():
+            assert abs(row.order_count - exact[value].n) <= 0.05 * exact[value].n
+            assert row.total_sales == exact[value].s
+    no_ids = sketch_cells(star.limit(3).withColumn("order_id", F.lit(None).cast("string")))
+    assert [(r.order_count, r.average_ticket) for r in kpis_from_cells(no_ids).collect()] == [(0, None)]
+    star.unpersist()
+    cells.unpersist()

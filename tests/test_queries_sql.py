@@ -24,7 +24,7 @@ NEEDS_DIMENSIONS = {
     "kpi_by_month_channel", "kpi_cells", "top_customers_by_country", "filter_dates", "filter_channels",
     "filter_categories", "filter_countries", "slice_sales", "sliced_kpi_summary", "kpi_dashboard",
     "approx_top_products", "reconcile_kpis", "customer_cohort_retention", "web_orders_vs_fact",
-    "companion_products",
+    "companion_products", "price_as_of", "sales_change_drivers", "purchase_sequences",
 }
 
 
