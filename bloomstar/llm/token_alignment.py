@@ -36,13 +36,13 @@ from bloomstar.llm.words import WordCodes, Words
 from bloomstar.session import materialize
 
 #: Texts are aligned in chunks of about this many bytes, which bounds a task's memory.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 #: How byte-level BPE splits a text before it merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 CHUNK = ("chunk long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>, "
-         "stretches array<int>, n_stretches array<int>, links array<int>, stretch_links array<int>, pairs array<long>, counts array<long>")
+         "stretches binary, n_stretches array<int>, links binary, stretch_links array<int>, pairs array<long>, counts array<long>")
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 #: A pair of token ids is one number: the first times this, plus the second.
@@ -101,7 +101,7 @@ class Side:
     """One vocabulary's tokens of the stretches of a chunk."""
 
     def __init__(self, vocabulary: ByteVocabulary | PieceVocabulary) -> None:
-        self._codes = WordCodes(vocabulary.encode, limit=500_000)
+        self._codes = WordCodes(vocabulary.encode, limit=300_000)
         self._bytes = pa.array(vocabulary.bytes, pa.large_binary())
         self._lengths = pa.array([len(b) for b in vocabulary.bytes], pa.int64())
         self._names = pa.array([str(i) for i in range(len(vocabulary.bytes))], pa.large_string())
@@ -114,12 +114,12 @@ class Side:
         """The bytes that the tokens of each stretch stand for."""
         return pc.binary_join(pa.LargeListArray.from_arrays(tokens.offsets, self._bytes.take(tokens.values)), pa.scalar(b"", pa.large_binary()))
 
-    def ends(self, tokens: pa.LargeListArray, name: str) -> pa.Table:
-        """Each token with its stretch and the number of bytes from there to the token's end."""
+    def ends(self, tokens: pa.LargeListArray, name: str, kept: pa.Array) -> pa.Table:
+        """Each token of the ``kept`` stretches with its stretch and the number of bytes from there to the token's end."""
         stretch = pc.list_parent_indices(tokens)
         total = pc.cumulative_sum(self._lengths.take(tokens.values))
         before = pa.concat_arrays([pa.array([0], pa.int64()), total]).take(tokens.offsets[:-1])
-        return pa.table({"stretch": stretch, "end": pc.subtract(total, before.take(stretch)), name: tokens.values})
+        return pa.table({"stretch": stretch, "end": pc.subtract(total, before.take(stretch)), name: tokens.values}).filter(kept.take(stretch))
 
     def written(self, tokens: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The ids up to each of ``ends``, joined by commas."""
@@ -136,6 +136,16 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small integers, compressed with equal bytes of each side by side."""
+    return pa.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T), "zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.Scalar, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed.as_buffer(), 4 * size, "zstd"), np.uint8).reshape(4, size)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 def _offsets(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
@@ -167,11 +177,11 @@ class Aligner:
         distinct = Words(found.data, found.begins, found.starts[first], found.ends[first], np.array([0, len(first)]))
         a, b = self._a.encode(distinct), self._b.encode(distinct)
         own = pa.array([found.data[i:j].tobytes() for i, j in zip(distinct.starts, distinct.ends)], pa.large_binary())
-        same = pc.and_(pc.equal(self._a.spelled(a), own), pc.equal(self._b.spelled(b), own)).to_numpy(zero_copy_only=False)
-        usable = (_sums(~same[which], found.first) == 0) & (pc.binary_length(texts).to_numpy() > 0)
+        same = pc.and_(pc.equal(self._a.spelled(a), own), pc.equal(self._b.spelled(b), own))
+        usable = (_sums(~same.to_numpy(zero_copy_only=False)[which], found.first) == 0) & (pc.binary_length(texts).to_numpy() > 0)
 
         # Every place where a token of either side ends; a token without an end there goes on to the next.
-        ends = self._a.ends(a, "a").join(self._b.ends(b, "b"), keys=["stretch", "end"], join_type="full outer", use_threads=False).sort_by([("stretch", "ascending"), ("end", "ascending")]).combine_chunks()
+        ends = self._a.ends(a, "a", same).join(self._b.ends(b, "b", same), keys=["stretch", "end"], join_type="full outer", use_threads=False).sort_by([("stretch", "ascending"), ("end", "ascending")]).combine_chunks()
         stretch = ends["stretch"].to_numpy()
         a_ends, b_ends = (ends[x].is_valid().to_numpy() for x in "ab")
         a_token, b_token = (pc.fill_null(pc.fill_null_backward(ends[x]), 0).to_numpy().astype(np.int64) for x in "ab")
@@ -180,7 +190,6 @@ class Aligner:
 
         size = len(first)
         n_groups, n_links = np.bincount(stretch[together], minlength=size), np.bincount(stretch, minlength=size)
-        # Stretches in which the sides differ have groups that do not close; their texts have no tokens.
         written = _joined(groups, _offsets(n_groups), ";")
         kept = np.repeat(usable, np.diff(found.first))
         stretches = which[kept]
@@ -231,7 +240,7 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, i
     """
     schema = RESULT
     names = [f.split()[0] for f in CHUNK.split(", ")]
-    types = {"array<long>": pa.int64(), "array<int>": pa.int32(), "array<string>": pa.string()}
+    types = {"binary": pa.binary(), "array<long>": pa.int64(), "array<int>": pa.int32(), "array<string>": pa.string()}
     kinds = {f.split()[0]: types[f.split()[1]] for f in CHUNK.split(", ")[1:]}
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,9 +248,11 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, i
         for batch in batches:
             for start, end in _chunks(batch.column(1)):
                 columns = aligner.align(*(c.slice(start, end - start) for c in batch.columns))
-                lists = [pa.ListArray.from_arrays(pa.array([0, len(columns[name])], pa.int32()), pa.array(columns[name], kinds[name])) for name in names[1:]]
-                yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *lists], names=names)
+                row = [pa.array([_packed(columns[name])]) if kinds[name] == pa.binary() else pa.ListArray.from_arrays(pa.array([0, len(columns[name])], pa.int32()), pa.array(columns[name], kinds[name]))
+                       for name in names[1:]]
+                yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *row], names=names)
                 number += 1
+                pa.default_memory_pool().release_unused()
 
     chunks = materialize(docs.select(F.col(id).cast("long"), F.col(text)).mapInArrow(align, CHUNK), "aligned-chunks")
     counted = chunks.select(F.col("chunk").alias("of"), F.posexplode(F.arrays_zip("pairs", "counts")).alias("at", "x")).select("of", "at", F.col("x.pairs").alias("pair"), F.col("x.counts").alias("n"))
@@ -255,7 +266,8 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, i
 
         pairs = pairs.sort_by("at")
         stretch_offsets, text_offsets = _offsets(column("stretch_links")), _offsets(column("n_stretches"))
-        sums = [_sums(_sums(pairs[x].to_numpy().astype(np.int64)[column("links")], stretch_offsets)[column("stretches")], text_offsets) for x in ("best", "total")]
+        links, stretches = _unpacked(chunk["links"][0], stretch_offsets[-1]), _unpacked(chunk["stretches"][0], text_offsets[-1])
+        sums = [_sums(_sums(pairs[x].to_numpy().astype(np.int64)[links], stretch_offsets)[stretches], text_offsets) for x in ("best", "total")]
         kept = [pc.list_flatten(chunk[name]) for name in names[1:6]]
         return pa.table([*kept, pa.array(sums[0]), pa.array(sums[1]), pc.list_flatten(chunk["groups_sha256"])],
                         names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
