@@ -115,7 +115,8 @@ def test_quality_classifier_on_documents_without_labels(spark, docs):
 
 
 def test_decontamination_equals_a_search_over_all_windows(spark):
-    items = {i: prose(1000 + i, 12 + i) for i in range(8)} | {90: "too short", 91: None, 92: ""}
+    items = {i: prose(1000 + i, 12 + i) for i in range(8)} | {90: "Just Three words", 91: None, 92: "", 93: "just three words", 94: "again " * 12}
+    items |= {i: "choose the right answer below " + prose(1000 + i, 30) for i in range(100, 104)}
     rows = []
     for i in range(120):
         words = prose(i, 40).split()
@@ -125,7 +126,8 @@ def test_decontamination_equals_a_search_over_all_windows(spark):
                 part = part[:-1] + ["changed"]
             words[10:10] = part
         rows.append((i, " ".join(words)))
-    rows += [(200, None), (201, ""), (202, items[0].upper()), (203, items[1]), (203, items[1])]
+    rows += [(200, None), (201, ""), (202, items[0].upper()), (203, items[1]), (203, items[1]), (204, "these are just three\nwords"), (205, "just three"),
+             (206, "again " * 400), (207, "choose the right answer below " + prose(7, 40)), (208, prose(8, 300) + " " + items[102][:-9] + " " + prose(9, 300))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
 
@@ -136,7 +138,9 @@ def test_decontamination_equals_a_search_over_all_windows(spark):
         words, found = (text or "").lower().split(), (0, 0)
         for i, item in items.items():
             item = (item or "").lower().split()
-            if len(item) >= 5:
+            if 0 < len(item) < 5:
+                found = max([found] + [(1, -i) for start in range(len(words)) if words[start : start + len(item)] == item])
+            elif item:
                 wanted = shingles(item)
                 for start in range(len(words) - len(item) + 1):
                     window = shingles(words[start : start + len(item)])
