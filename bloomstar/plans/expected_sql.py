@@ -292,6 +292,11 @@ SELECT seq, received_at, order_id, customer_id, sku, quantity, unit_price, order
        error_code, error_message FROM validated WHERE error_code IS NOT NULL"""
 REJECTION_SUMMARY = f"{VALIDATED} SELECT error_code, CAST(COUNT(*) AS BIGINT) AS n_submissions FROM validated GROUP BY error_code"
 STREAM_REJECTION_COUNTS = REJECTION_SUMMARY
+STREAM_LOST_ORDERS = f"""{VALIDATED},
+opened AS (SELECT *, MIN(received_at) OVER (PARTITION BY t_order_id) AS opened_at FROM validated WHERE t_order_id <> '')
+SELECT t_order_id, opened_at, COUNT(*), last(t_customer_id ORDER BY received_at, seq), last(error_code ORDER BY received_at, seq)
+FROM opened WHERE received_at <= opened_at + INTERVAL 24 HOUR
+GROUP BY t_order_id, opened_at HAVING COUNT(*) = COUNT(error_code)"""
 COERCE_SUBMISSIONS = f"{VALIDATED} SELECT seq, q AS quantity_value, p AS price_value FROM validated"
 ASSIGN_INTAKE_IDS = f"{VALIDATED} SELECT seq, CAST(id AS BIGINT) AS id FROM with_ids"
 INTAKE_BATCH_LOAD = f"{VALIDATED} SELECT * FROM appended"

@@ -515,3 +515,17 @@ def stream_running_kpis(spark, source_dir, work_dir=None):
                         monitors.read_running_kpis, "running-kpis", work_dir)
 
 
+def stream_lost_orders(spark, source_dir, work_dir=None):
+    """Web orders whose forms were all rejected within a day, over the submissions as a stream that has ended."""
+    from bloomstar.streaming import lost_orders
+    from bloomstar.streaming.intake_stream import submissions_stream
+
+    wd = work_dir or fresh_work_dir(spark, "lost-orders")
+    newest = read_export(spark, source_dir, "order_submissions").agg(F.max("received_at")).first()[0]
+    ended = newest and newest + lost_orders.LATENESS + 2 * lost_orders.OPEN_FOR
+    for now in (None, ended):
+        lost_orders.move_clock(spark, f"{wd}/clock", now)
+        forms = submissions_stream(spark, source_dir, "order_submissions*.parquet")
+        lost_orders.start_lost_orders(spark, forms, source_dir, f"{wd}/clock", f"{wd}/out", f"{wd}/checkpoint",
+                                      available_now=True).awaitTermination()
+    return lost_orders.read_lost_orders(spark, f"{wd}/out")

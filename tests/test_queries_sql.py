@@ -12,10 +12,10 @@ from tests.conftest import data_dir, duck_over
 
 STATEMENTS = expected_sql.by_query()
 LAZY = [n for n in sorted(STATEMENTS) if hasattr(jobs, n) and n not in {
-    "stream_rejection_counts", "stream_hourly_intake", "stream_running_kpis",
+    "stream_rejection_counts", "stream_hourly_intake", "stream_running_kpis", "stream_lost_orders",
     "full_refresh_run", "refresh_star_model", "load_raw_tables"}]
 WRITING = ["load_raw_tables", "refresh_star_model", "full_refresh_run",
-           "stream_rejection_counts", "stream_hourly_intake", "stream_running_kpis"]
+           "stream_rejection_counts", "stream_hourly_intake", "stream_running_kpis", "stream_lost_orders"]
 # Queries that need a dimension with one row per key.
 NEEDS_DIMENSIONS = {
     "dim_customers", "dim_products", "fact_orders", "star_orders", "total_sales", "total_margin",
