@@ -106,10 +106,11 @@ def _indexed(keys: DataFrame, name: str, deletions: int, unknown: bool) -> DataF
 
 def _nearest(unknown: DataFrame, known: DataFrame, edits: int) -> DataFrame:
     """(folded, distance, n_candidates, suggested) for the unknown keys with a known one within ``edits``."""
-    pairs = (_indexed(unknown, "folded", edits, True).join(_indexed(known, "near", edits, False), "entry")
+    # A key has many entries, which Spark's estimate leaves out: unless told to merge, it would collect the index to broadcast it.
+    pairs = (_indexed(unknown, "folded", edits, True).join(_indexed(known, "near", edits, False).hint("merge"), "entry")
              .select("folded", "near").distinct().withColumn("distance", _edits("folded", "near")))
     stored = known.select(F.col("folded").alias("near"), "n_keys", "one_key")
-    return (pairs.where(F.col("distance") <= edits).join(stored, "near").groupBy("folded", "distance")
+    return (pairs.where(F.col("distance") <= edits).join(stored.hint("merge"), "near").groupBy("folded", "distance")
             .agg(F.sum("n_keys").alias("n"), F.min("one_key").alias("key"))
             .groupBy("folded").agg(F.min(F.struct("distance", "n", "key")).alias("best"))
             .select("folded", "best.distance", F.col("best.n").alias("n_candidates"),
@@ -119,7 +120,7 @@ def _nearest(unknown: DataFrame, known: DataFrame, edits: int) -> DataFrame:
 def _suggest(order_lines: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     folded = F.lower(strip_text(key)).alias("folded")
     counted = order_lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n_lines"))
-    orphans = materialize(counted.join(keys, key, "left_anti").select(F.col(key).alias("orphan_key"), folded, "n_lines"), "orphan-keys")
+    orphans = materialize(counted.join(keys.hint("merge"), key, "left_anti").select(F.col(key).alias("orphan_key"), folded, "n_lines"), "orphan-keys")
     known = keys.select(key, folded).groupBy("folded").agg(F.count("*").alias("n_keys"), F.min(key).alias("one_key"))
     wanted = orphans.select("folded").distinct()
     close = materialize(_nearest(wanted, known, 1), "close-keys")

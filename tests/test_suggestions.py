@@ -61,3 +61,15 @@ def test_suggestions_equal_a_comparison_of_all_keys(spark, keys):
         near = [k for k, d in distances.items() if d == nearest] if nearest < 3 else []
         expected = ([*typed, *typed[:50]].count(key), nearest if near else None, len(near), near[0] if len(near) == 1 else None)
         assert got[key] == expected, key
+
+
+def test_the_index_is_not_broadcast(spark, keys, monkeypatch, scratch_dir):
+    """However small the known keys look, their index entries are joined by a shuffle."""
+    plans = []
+    monkeypatch.setattr("bloomstar.operators.suggestions.materialize", lambda df, purpose: plans.append(df) or df)
+    lines = spark.createDataFrame([("O", k, None, 1, None, None, None) for k in keys[1]], ORDER_LINES)
+    none = spark.createDataFrame([], "sku string")
+    spark.createDataFrame([(k,) for k in keys[0]], "customer_id string").write.parquet(f"{scratch_dir}/known")
+    plans.append(key_suggestions(lines, spark.read.parquet(f"{scratch_dir}/known"), none))
+    text = "\n".join(p._jdf.queryExecution().executedPlan().toString() for p in plans)
+    assert "entry" in text and not [x for x in text.splitlines() if "BroadcastHashJoin [entry" in x]
