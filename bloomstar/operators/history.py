@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bloomstar.functions import line_margin
 from bloomstar.operators.model import CUSTOMER_ATTRIBUTES, FACT_COLUMNS, PRODUCT_ATTRIBUTES, STAR_COLUMNS
+from bloomstar.session import materialize
 
 
 def new_versions(history: DataFrame, dimension: DataFrame, key: str, attributes: list[str]) -> DataFrame:
@@ -35,12 +36,14 @@ def _of_their_day(lines: DataFrame, history: DataFrame, key: str, attributes: li
 
     Lines before the first version get the first one, lines without a date the
     newest. Each line meets the versions of its key only and matches one of
-    them, so a hot key's lines can be split over several tasks.
+    them. The versions are stored before they are joined: straight from their
+    window they would keep its partitions, and Spark could not split the lines
+    of a hot key over several tasks.
     """
     begins = Window.partitionBy(key).orderBy("valid_from")
-    versions = history.select(
+    versions = materialize(history.select(
         F.col(key).alias("_key"), *attributes, "valid_to",
-        F.when(F.row_number().over(begins) > 1, F.col("valid_from")).alias("_from"))
+        F.when(F.row_number().over(begins) > 1, F.col("valid_from")).alias("_from")), "versions")
     day = F.col("order_date")
     holds = (F.col("_from").isNull() | (day >= F.col("_from"))) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
     matches = F.when(day.isNull(), F.col("valid_to").isNull()).otherwise(holds)

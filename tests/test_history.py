@@ -56,3 +56,16 @@ def test_lines_get_the_version_of_their_day(spark, history):
     got = sorted((r.order_id, r.country, int(r.cost), int(r.margin)) for r in lines_of_their_day(spark, now, history).collect())
     assert got == [("O1", "Peru", 8, 4), ("O2", "Peru", 8, 4), ("O3", "Chile", 8, 4), ("O4", "Chile", 3, 14), ("O5", "Chile", 3, 14),
                    ("O6", None, 1, 18), ("O7", None, 1, 18), ("O7", None, 1, 18)]
+
+
+def test_lines_of_a_hot_key_can_be_split(spark, history):
+    """Both sides of each join are shuffled for it alone, which Spark needs to split a large partition."""
+    now = exports(spark, [("C1", "Chile")], [("S1", 3)], [("O1", "C1", "S1", "2024-01-01")])
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = lines_of_their_day(spark, now, history)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert "SortMergeJoin" in plan and "Window" not in plan
