@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from bloomstar.functions import order_month
 from bloomstar.operators.kpis import SUM_TYPE
-from bloomstar.operators.rankings import top_n_per_group
 
 
 def price_as_of(orders: DataFrame, fact: DataFrame) -> DataFrame:
@@ -57,33 +56,3 @@ def sales_change_drivers(fact_with_category: DataFrame) -> DataFrame:
         F.sum(F.when(stayed, (price - price_before) * u).otherwise(0.0)).alias("price_effect"),
         F.sum(F.when(~stayed, s - s0).otherwise(0)).cast(SUM_TYPE).alias("range_effect"),
         F.sum(u).alias("_units")).where(F.col("_units") > 0).drop("_units")
-
-
-def purchase_sequences(fact: DataFrame, n: int = 10) -> DataFrame:
-    """For each sku the ``n`` skus that most customers bought on their next purchase day, ties by sku.
-
-    ``share`` is the part of the customers who bought the sku and came back;
-    ``usual_share`` is the part of all returning customers who bought the
-    next sku on any day but their first, for comparison. A customer's days are
-    put in order once, without their products, so a large buyer's window holds
-    no more rows than there are days.
-    """
-    bought = fact.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & F.col("sku").isNotNull()) \
-        .select("customer_id", "order_date", "sku").distinct()
-    days = Window.partitionBy("customer_id").orderBy("order_date")
-    visits = bought.select("customer_id", "order_date").distinct().withColumns(
-        {"next_date": F.lead("order_date").over(days), "_before": F.lag("order_date").over(days)})
-    left = bought.join(visits.where(F.col("next_date").isNotNull()).drop("_before"), ["customer_id", "order_date"])
-    following = bought.select("customer_id", F.col("order_date").alias("next_date"), F.col("sku").alias("next_sku"))
-    pairs = (left.join(following, ["customer_id", "next_date"]).select("customer_id", "sku", "next_sku").distinct()
-             .groupBy("sku", "next_sku").agg(F.count("*").alias("n_customers")))
-    best = top_n_per_group(pairs, "sku", [F.desc("n_customers"), F.asc("next_sku")], n, rank_col="position")
-
-    def buyers(rows: DataFrame, sku: str, name: str) -> DataFrame:
-        return rows.select("customer_id", F.col("sku").alias(sku)).distinct().groupBy(sku).agg(F.count("*").alias(name))
-
-    back = bought.join(visits.where(F.col("_before").isNotNull()).select("customer_id", "order_date"), ["customer_id", "order_date"])
-    returning = visits.agg(F.count_if(F.col("next_date").isNotNull() & F.col("_before").isNull())).scalar()
-    return best.join(buyers(left, "sku", "_left"), "sku").join(buyers(back, "next_sku", "_back"), "next_sku").select(
-        "sku", "next_sku", F.col("position").cast("int").alias("position"), "n_customers",
-        (F.col("n_customers") / F.col("_left")).alias("share"), (F.col("_back") / returning).alias("usual_share"))
