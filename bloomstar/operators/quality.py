@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bloomstar.functions import line_sales, parse_date
@@ -94,12 +94,21 @@ def dq_invalid_products(products: DataFrame) -> DataFrame:
     return products.where(invalid_product_condition())
 
 
+def orphan_keys(lines: DataFrame, keys: DataFrame, key: str, *sums: Column) -> DataFrame:
+    """(key, n_lines, *sums) for each key of ``lines`` that no row of ``keys`` has; NULL is a key, too.
+
+    Lines and known keys meet in one aggregate. Of an anti-join after the
+    aggregate Spark may make one before it, which moves and sorts every line.
+    """
+    both = lines.withColumn("_line", F.lit(1)).unionByName(keys.select(key), allowMissingColumns=True)
+    per_key = both.groupBy(key).agg(F.count("_line").alias("n_lines"), *sums, F.count_if(F.col("_line").isNull()).alias("_known"))
+    return per_key.where(F.col("_known") == 0).drop("_known")
+
+
 def _orphan_line_count(order_lines: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Number of lines with an orphan key, counted per key before any join."""
-    per_key = (
-        order_lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
-    )
-    return per_key.join(keys, key, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    """Number of lines with an orphan key."""
+    orphans = orphan_keys(order_lines.where(F.col(key).isNotNull()), keys, key)
+    return orphans.agg(F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n"))
 
 
 def dq_report(order_lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -130,9 +139,9 @@ def dq_report(order_lines: DataFrame, customers: DataFrame, products: DataFrame)
     parts = [
         one(key_count(dq_duplicate_orders(order_lines)), "order_lines", "duplicate_order_ids"),
         line_rows.select("table_name", "check_name", F.col("n_violations").cast("bigint")),
-        one(_orphan_line_count(order_lines, customer_keys(customers), "customer_id"),
+        one(_orphan_line_count(order_lines, customers, "customer_id"),
             "order_lines", "orphan_customers"),
-        one(_orphan_line_count(order_lines, sku_keys(products), "sku"), "order_lines", "orphan_skus"),
+        one(_orphan_line_count(order_lines, products, "sku"), "order_lines", "orphan_skus"),
         one(key_count(dq_duplicate_customers(customers)), "customer_master", "duplicate_keys"),
         one(key_count(dq_duplicate_products(products)), "product_master", "duplicate_keys"),
         one(products.agg(F.count_if(invalid_product_condition()).alias("n")),
@@ -147,16 +156,12 @@ def dq_report(order_lines: DataFrame, customers: DataFrame, products: DataFrame)
 def dq_lines_lost_from_fact(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Staged lines that never reach the fact (NULL, unknown or dropped sku) and their sales.
 
-    Lines are summed per sku before the anti-join, so the join only sees one
-    row per distinct sku (the NULL sku group never matches and stays lost).
+    The NULL sku is never known, so its lines are lost.
     """
-    per_sku = stg_orders(order_lines).groupBy("sku").agg(
-        F.count("*").alias("n"),
-        F.sum(line_sales("quantity", "unit_price")).alias("s"),
-    )
-    lost = per_sku.join(sku_keys(stg_products(products)), "sku", "left_anti")
+    lost = orphan_keys(stg_orders(order_lines), sku_keys(stg_products(products)), "sku",
+                       F.sum(line_sales("quantity", "unit_price")).alias("s"))
     return lost.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_lines"),
+        F.coalesce(F.sum("n_lines"), F.lit(0)).cast("bigint").alias("n_lines"),
         F.coalesce(F.sum("s"), F.lit(0)).cast("decimal(38,2)").alias("lost_sales"),
     )
 
