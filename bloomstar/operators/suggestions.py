@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from bloomstar.functions import strip_text
+from bloomstar.operators.quality import orphan_keys
 from bloomstar.session import materialize
 
 MAX_EDITS = 2
@@ -119,8 +120,8 @@ def _nearest(unknown: DataFrame, known: DataFrame, edits: int) -> DataFrame:
 
 def _suggest(order_lines: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     folded = F.lower(strip_text(key)).alias("folded")
-    counted = order_lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n_lines"))
-    orphans = materialize(counted.join(keys.hint("merge"), key, "left_anti").select(F.col(key).alias("orphan_key"), folded, "n_lines"), "orphan-keys")
+    unknown = orphan_keys(order_lines.where(F.col(key).isNotNull()), keys, key)
+    orphans = materialize(unknown.select(F.col(key).alias("orphan_key"), folded, "n_lines"), "orphan-keys")
     known = keys.select(key, folded).groupBy("folded").agg(F.count("*").alias("n_keys"), F.min(key).alias("one_key"))
     wanted = orphans.select("folded").distinct()
     close = materialize(_nearest(wanted, known, 1), "close-keys")

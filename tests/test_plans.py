@@ -39,7 +39,7 @@ def test_dashboard_reads_order_lines_twice(spark):
     assert "WindowGroupLimit" in plan  # tasks drop what cannot be in a top ten before rows move
 
 
-@pytest.mark.parametrize("name", ["data_quality_review", "dq_lines_lost_from_fact"])
+@pytest.mark.parametrize("name", ["data_quality_review", "dq_near_miss_keys", "dq_lines_lost_from_fact"])
 def test_lines_with_unknown_keys_are_counted_without_joining_lines(spark, name):
     plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" not in plan
