@@ -17,3 +17,9 @@ def test_changes_by_key(spark):
 def test_empty_tables_have_no_changes(spark):
     empty = spark.createDataFrame([], "sku string, cost int")
     assert record_changes(empty, empty, "sku", "products").count() == 0
+
+
+def test_rows_are_shuffled_once_and_by_key_only(spark):
+    lines = spark.createDataFrame([("a", 1)], "sku string, cost int")
+    plan = record_changes(lines, lines, "sku", "products")._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("HashAggregate(keys=") == 2, plan
