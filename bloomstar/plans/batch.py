@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bloomstar.operators import model as m
+from bloomstar.operators.changes import rows_differ
 from bloomstar.operators.quality import dq_report
 from bloomstar.operators.reports import dashboard_tables
 from bloomstar.sources.exports import read_csv_export, read_export, with_columns_of
@@ -171,23 +172,19 @@ def refresh_star_model(spark: SparkSession, model: m.StarModel, warehouse: str,
 def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
     """Figures of every month in ``after``, and whether its rows differ from those in ``before``.
 
-    Rows are compared by the number and two 64-bit hash sums of each month, so
+    Rows are compared by the number and the hash sums of each month, so
     neither fact is shuffled and the order of rows does not matter.
     """
-    values = [c for name in m.FACT_COLUMNS for c in (F.col(name), F.col(name).isNull())]
-    sides = after.withColumn("_side", F.lit(1)).unionByName(before.withColumn("_side", F.lit(-1)))
+    sides = after.withColumn("_side", F.lit(1).cast("bigint")).unionByName(before.withColumn("_side", F.lit(-1).cast("bigint")))
     is_after = F.col("_side") == 1
 
-    def difference(seed: int):
-        return F.sum((F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)") * F.col("_side")).cast("decimal(28,0)"))
-
     def afterwards(column: str):
         return F.coalesce(F.sum(F.when(is_after, F.col(column))), F.lit(0)).cast("decimal(38,2)")
 
     return sides.groupBy("order_month").agg(
         F.count_if(is_after).alias("n_lines"), afterwards("total_sales").alias("total_sales"),
         afterwards("margin").alias("total_margin"),
-        ((F.sum("_side") != 0) | (difference(1) != 0) | (difference(2) != 0)).alias("changed"))
+        rows_differ(m.FACT_COLUMNS, "_side").alias("changed"))
 
 
 def incremental_refresh(spark: SparkSession, model: m.StarModel, warehouse: str) -> DataFrame:
