@@ -35,7 +35,8 @@ def test_parse_date_accepts_only_real_dates(spark):
         "2024-05-06 ": None, "2024-05-06T10:00:00": None, "0000-01-01": None, "": None,
         "2024": None, "2024-01": None, "0001-01-01": dt.date(1, 1, 1), "9999-12-31": dt.date(9999, 12, 31),
         "2024-13-01": None, "2024-00-10": None, "2024-001-01": None, "+2024-01-01": None,
-        "2024-05-06\n": None, "N/A": None,
+        "2024-05-06\n": None, "N/A": None, "2024-3-7T1": None, "2024-3-7 1": None, "2024-3-7Z": None,
+        "12024-3-7": None, "-2024-3-7": None, "2024-3-": None, "2024-3-٧": None, None: None,
     }
     rows = one_col(spark, list(cases)).select("v", parse_date("v").alias("d")).collect()
     assert {r.v: r.d for r in rows} == cases
