@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bloomstar.operators import model as m
+from bloomstar.operators import quality
 from bloomstar.plans import jobs
+from bloomstar.sources.schemas import ORDER_LINES
 from tests.conftest import data_dir
 
 PLANNED = ["kpi_summary", "sales_by_month", "top_customers", "top_products", "kpi_by_country",
@@ -39,10 +41,17 @@ def test_dashboard_reads_order_lines_twice(spark):
     assert "WindowGroupLimit" in plan  # tasks drop what cannot be in a top ten before rows move
 
 
-@pytest.mark.parametrize("name", ["data_quality_review", "dq_near_miss_keys", "dq_lines_lost_from_fact"])
-def test_lines_with_unknown_keys_are_counted_without_joining_lines(spark, name):
-    plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
-    assert "LeftAnti" not in plan
+def small_exports(spark):
+    lines = spark.createDataFrame([("O1", "C1", "S1", 1, None, "2024-03-07", "web")], ORDER_LINES)
+    return lines, spark.createDataFrame([("C1",)], "customer_id string"), spark.createDataFrame(
+        [("S1", "Gift Set", None)], "sku string, category string, cost decimal(18,2)")
+
+
+def test_lines_with_unknown_keys_are_counted_without_joining_lines(spark):
+    lines, customers, products = small_exports(spark)
+    for report in (quality.dq_report(lines, customers, products), quality.dq_near_miss_keys(lines, customers, products),
+                   quality.dq_lines_lost_from_fact(lines, products)):
+        assert "LeftAnti" not in report._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_hot_customer_join_is_split(spark):
