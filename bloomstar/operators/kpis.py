@@ -18,10 +18,20 @@ def _margin_sum() -> Column:
     return F.sum("margin").cast(SUM_TYPE)
 
 
-def _order_count() -> Column:
-    # Exact distinct count; Spark plans it as a partial aggregate keyed by
-    # order_id, so no task ever holds more than its share of ids.
-    return F.count_distinct("order_id")
+def sums_and_orders(fact: DataFrame, keys: "list[Column | str]", **sums: Column) -> DataFrame:
+    """``sums`` and the exact number of distinct orders, ``order_count``, per combination of ``keys``.
+
+    Lines move to the task of their order before any are counted: a task that
+    reads a large file would otherwise hold all orders of that file at once.
+    Lines without an order id are spread over many tasks.
+    """
+    lines = fact.select(*keys, "order_id", *[value.alias(name) for name, value in sums.items()])
+    names = [c for c in lines.columns if c not in sums and c != "order_id"]
+    spread = F.when(F.col("order_id").isNull(), F.pmod(F.xxhash64(*lines.columns), F.lit(1024)))
+    orders = (lines.withColumn("_spread", spread).repartition("order_id", "_spread")
+              .groupBy(*names, "order_id", "_spread").agg(F.count("*").alias("_lines"), *[F.sum(c).alias(c) for c in sums]))
+    return orders.groupBy(*names).agg(
+        F.sum("_lines").alias("n_lines"), *[F.sum(c).alias(c) for c in sums], F.count("order_id").alias("order_count"))
 
 
 def ticket(sales: Column, orders: Column) -> Column:
@@ -38,7 +48,7 @@ def total_margin(fact: DataFrame) -> DataFrame:
 
 
 def order_count(fact: DataFrame) -> DataFrame:
-    return fact.agg(_order_count().alias("order_count"))
+    return sums_and_orders(fact, []).select("order_count")
 
 
 def average_ticket(fact: DataFrame) -> DataFrame:
@@ -51,22 +61,16 @@ def kpi_summary(fact: DataFrame) -> DataFrame:
     A plain global aggregate (not grouping sets), so an empty fact still
     gives one row: NULL sums and ticket, count 0.
     """
-    agg = fact.agg(
-        _sales_sum().alias("total_sales"),
-        _margin_sum().alias("total_margin"),
-        _order_count().alias("order_count"),
-    )
-    return agg.withColumn("average_ticket", ticket(F.col("total_sales"), F.col("order_count")))
+    return kpis_by(fact)
 
 
 def kpis_by(fact: DataFrame, *keys: "Column | str") -> DataFrame:
     """The four headline figures per group; NULL keys form their own group."""
-    agg = fact.groupBy(*keys).agg(
-        _sales_sum().alias("total_sales"),
-        _margin_sum().alias("total_margin"),
-        _order_count().alias("order_count"),
-    )
-    return agg.withColumn("average_ticket", ticket(F.col("total_sales"), F.col("order_count")))
+    agg = sums_and_orders(fact, list(keys), total_sales=F.col("total_sales"), total_margin=F.col("margin"))
+    names = [c for c in agg.columns if c not in ("n_lines", "total_sales", "total_margin", "order_count")]
+    return agg.select(
+        *names, F.col("total_sales").cast(SUM_TYPE).alias("total_sales"), F.col("total_margin").cast(SUM_TYPE).alias("total_margin"),
+        "order_count", ticket(F.col("total_sales").cast(SUM_TYPE), F.col("order_count")).alias("average_ticket"))
 
 
 def sales_by_month(fact: DataFrame) -> DataFrame:
@@ -127,15 +131,12 @@ def kpi_cells(fact_with_category: DataFrame, dim_cust: DataFrame) -> DataFrame:
     """Additive cells of (order_month, channel, category, country).
 
     Lines, units, sales and margin sum over any set of cells to the figure
-    for that filter combination; order_count is per cell.  The distinct count
-    makes Spark aggregate by cell and order first, then by cell.
+    for that filter combination; order_count is per cell.
     """
-    return _with_country(fact_with_category, dim_cust).groupBy(
-        order_month("order_date").alias("order_month"), "channel", "category", "country"
-    ).agg(
-        F.count("*").alias("n_lines"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        _sales_sum().alias("total_sales"),
-        _margin_sum().alias("total_margin"),
-        _order_count().alias("order_count"),
-    )
+    keys = [order_month("order_date").alias("order_month"), "channel", "category", "country"]
+    cells = sums_and_orders(_with_country(fact_with_category, dim_cust), keys,
+                            units=F.col("quantity"), total_sales=F.col("total_sales"), total_margin=F.col("margin"))
+    return cells.select(
+        "order_month", "channel", "category", "country", "n_lines", F.col("units").cast("bigint").alias("units"),
+        F.col("total_sales").cast(SUM_TYPE).alias("total_sales"), F.col("total_margin").cast(SUM_TYPE).alias("total_margin"),
+        "order_count")

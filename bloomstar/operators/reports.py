@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bloomstar.functions import month_label, order_month
+from bloomstar.operators.kpis import sums_and_orders
 
 VALUE_TYPE = "decimal(38,6)"
 PANELS = [
@@ -21,8 +22,7 @@ def _figure(panel: str, label: Column, value: Column, value_type: str = VALUE_TY
 
 def headline_panels(fact: DataFrame) -> DataFrame:
     """The four KPI panels, with a NULL label; an empty slice gives NULL sums and ticket and a count of 0."""
-    kpis = fact.agg(F.sum("total_sales").alias("s"), F.sum("margin").alias("m"),
-                    F.count_distinct("order_id").alias("n"))
+    kpis = sums_and_orders(fact, [], s=F.col("total_sales"), m=F.col("margin")).withColumnRenamed("order_count", "n")
     ticket = F.when(F.col("n") > 0, F.col("s").cast("decimal(38,2)") / F.col("n").cast("decimal(20,0)"))
     none = F.lit(None)
     return kpis.select(F.inline(F.array(
@@ -92,10 +92,10 @@ def web_orders_vs_fact(fact: DataFrame, web_orders: DataFrame) -> DataFrame:
     Web-order months come from order_date, like the fact's.
     """
     def per_cell(df: DataFrame, prefix: str) -> DataFrame:
-        return df.groupBy(order_month("order_date").alias(f"{prefix}_month"),
-                          F.col("channel").alias(f"{prefix}_channel")).agg(
-            F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias(f"{prefix}_sales"),
-            F.count_distinct("order_id").alias(f"{prefix}_orders"))
+        month, channel = order_month("order_date").alias(f"{prefix}_month"), F.col("channel").alias(f"{prefix}_channel")
+        cells = sums_and_orders(df, [month, channel], sales=F.col("quantity") * F.col("unit_price"))
+        return cells.select(f"{prefix}_month", f"{prefix}_channel", F.col("sales").cast("decimal(38,2)").alias(f"{prefix}_sales"),
+                            F.col("order_count").alias(f"{prefix}_orders"))
 
     f, w = per_cell(fact, "fact"), per_cell(web_orders, "web")
     cond = F.col("fact_month").eqNullSafe(F.col("web_month")) & F.col("fact_channel").eqNullSafe(F.col("web_channel"))

@@ -4,8 +4,8 @@ skew splitting of a join on a customer that holds a third of all lines."""
 import pytest
 from pyspark.sql import functions as F
 
+from bloomstar.operators import kpis, quality
 from bloomstar.operators import model as m
-from bloomstar.operators import quality
 from bloomstar.plans import jobs
 from bloomstar.sources.schemas import ORDER_LINES
 from tests.conftest import data_dir
@@ -54,6 +54,20 @@ def test_lines_with_unknown_keys_are_counted_without_joining_lines(spark):
         assert "LeftAnti" not in report._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_lines_meet_by_order_before_orders_are_counted(spark):
+    fact = spark.createDataFrame(
+        [("O1", "C1", 1, "web"), ("O1", "C1", 2, "web"), ("O2", "C2", 3, "web"), (None, "C1", 4, "web"), (None, "C1", 5, None)],
+        "order_id string, customer_id string, quantity int, channel string").select(
+        "*", F.lit("Gift Set").alias("category"), F.lit("2024-03-07").cast("date").alias("order_date"),
+        F.col("quantity").cast("decimal(29,2)").alias("total_sales"), F.lit(1).cast("decimal(30,2)").alias("margin"))
+    customers = spark.createDataFrame([("C1", "Peru")], "customer_id string, country string")
+    cells = kpis.kpi_cells(fact, customers)
+    below = executed_plan(cells).split("REPARTITION_BY_COL")
+    assert len(below) == 2 and "Aggregate" not in below[1]
+    rows = {(r.channel, r.country): (r.n_lines, r.units, int(r.total_sales), int(r.total_margin), r.order_count) for r in cells.collect()}
+    assert rows == {("web", "Peru"): (3, 7, 7, 3, 1), ("web", None): (1, 3, 3, 1, 1), (None, "Peru"): (1, 5, 5, 1, 0)}
+
+
 def test_hot_customer_join_is_split(spark):
     conf = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
