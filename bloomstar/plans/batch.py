@@ -23,6 +23,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bloomstar.functions import line_margin, line_sales
 from bloomstar.operators import model as m
 from bloomstar.operators.changes import rows_differ
 from bloomstar.operators.quality import dq_report
@@ -30,7 +31,7 @@ from bloomstar.operators.reports import dashboard_tables
 from bloomstar.sources.exports import read_csv_export, read_export, with_columns_of
 from bloomstar.sources.schemas import CUSTOMER_MASTER, ORDER_LINES, PRODUCT_MASTER
 from bloomstar.sources.storage import (
-    current_version, new_version_name, publish_version, read_text, replace_table, write_table,
+    COMPRESSION, current_version, new_version_name, publish_version, read_text, replace_table, write_table,
     write_text_atomically,
 )
 
@@ -96,7 +97,7 @@ def check_dimension_keys(model: m.StarModel) -> None:
 
 
 def write_dimensions(spark: SparkSession, model: m.StarModel, version_dir: str) -> DataFrame:
-    """Write staging and dimensions into ``version_dir``; returns the fact, not yet written.
+    """Write staging and dimensions into ``version_dir``; returns the fact with category and cost, not yet written.
 
     Staging is written first and read back, so the dimensions and the fact
     are built from stored tables rather than recomputed from the exports.
@@ -109,17 +110,21 @@ def write_dimensions(spark: SparkSession, model: m.StarModel, version_dir: str)
     stg_p = stored(model.stg_products, "stg_products")
     stg_c = stored(model.stg_customers, "stg_customers")
     stored(m.dim_customers(stg_c), "dim_customers")
-    return m.with_order_month(m.fact_orders(stg_o, stored(m.dim_products(stg_p), "dim_products")))
+    return m.with_order_month(m.fact_with_product(stg_o, stored(m.dim_products(stg_p), "dim_products")))
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
-    """Write fact rows with a folder for each month.
+    """Write fact rows, given with their product's cost, with a folder for each month.
 
     Rebalanced by month: rows of a month go to the same tasks, so each task
     writes few month folders, and adaptive execution splits a big month into
-    advisory-size partitions and merges small ones (no sampling pass).
+    advisory-size partitions and merges small ones (no sampling pass).  Sales
+    and margin are wide decimals, so they are worked out after rows have moved.
     """
-    fact.hint("rebalance", "order_month").write.mode("overwrite").partitionBy("order_month").parquet(path)
+    moved = fact.drop("total_sales", "margin", "category").hint("rebalance", "order_month")
+    rows = moved.withColumns({"total_sales": line_sales("quantity", "unit_price"),
+                              "margin": line_margin("quantity", "unit_price", "cost")})
+    rows.select(*FACT_STORED_COLUMNS).write.mode("overwrite").partitionBy("order_month").parquet(path, compression=COMPRESSION)
 
 
 FACT_STORED_COLUMNS = m.FACT_COLUMNS + ["order_month"]
@@ -201,7 +206,7 @@ def incremental_refresh(spark: SparkSession, model: m.StarModel, warehouse: str)
     version_dir, previous = f"{root}/{name}", published_model(spark, warehouse)
     fact = write_dimensions(spark, model, version_dir)
     before = read_stored_fact(spark, f"{previous}/fact_orders") if previous else spark.createDataFrame([], FACT_SCHEMA)
-    replace_table(compare_months(before, fact), f"{version_dir}/month_changes")
+    replace_table(compare_months(before, fact.select(*FACT_STORED_COLUMNS)), f"{version_dir}/month_changes")
     report = spark.read.parquet(f"{version_dir}/month_changes")
 
     months = report.collect()  # one row per calendar month
@@ -243,13 +248,15 @@ def published_model(spark: SparkSession, warehouse: str) -> str | None:
 
 
 def stored_star(spark: SparkSession, version_dir: str, with_customers: bool = True) -> DataFrame:
-    """The enriched fact rebuilt from stored tables of one model version."""
+    """The enriched fact rebuilt from stored tables of one model version.
+
+    Customers are the larger dimension, whose join may move every row, so it
+    comes before product attributes widen the rows.
+    """
     fact = read_stored_fact(spark, f"{version_dir}/fact_orders")
-    dim_p = spark.read.parquet(f"{version_dir}/dim_products")
-    enriched = m.with_product(fact, dim_p)
-    if not with_customers:
-        return enriched
-    return m.with_customer(enriched, spark.read.parquet(f"{version_dir}/dim_customers"))
+    if with_customers:
+        fact = m.with_customer(fact, spark.read.parquet(f"{version_dir}/dim_customers"))
+    return m.with_product(fact, spark.read.parquet(f"{version_dir}/dim_products"))
 
 
 def published_dashboard(spark: SparkSession, warehouse: str, start=None, end=None, channels=None,

@@ -1,10 +1,13 @@
 """Warehouse jobs: reloads, refresh, publishing, reruns."""
 
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from bloomstar.operators.model import StarModel
 from bloomstar.plans import batch, expected_sql
+from bloomstar.sources.schemas import CUSTOMER_MASTER, ORDER_LINES, PRODUCT_MASTER
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck_over
 
@@ -21,6 +24,20 @@ def test_load_twice_leaves_same_tables(spark, scratch_dir):
     assert dict(raw.dtypes)["order_date"] == "string"
 
 
+def test_refresh_moves_narrow_rows_and_packs_tables(spark, scratch_dir):
+    lines = spark.createDataFrame([("O1", "C1", "S1", 3, Decimal("2.50"), "2024-03-07", "web")], ORDER_LINES)
+    customers = spark.createDataFrame([("C1", "Ana", "Peru", "Retail", None)], CUSTOMER_MASTER)
+    products = spark.createDataFrame([("S1", "Gift Set", Decimal("1.00"), True)], PRODUCT_MASTER)
+    version, fact = batch.refresh_star_model(spark, StarModel(lines, customers, products), scratch_dir)
+    assert [(r.total_sales, r.margin) for r in fact.collect()] == [(Decimal("7.50"), Decimal("4.50"))]
+    files = [f for _, _, names in os.walk(version) for f in names if f.endswith(".parquet")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+    # Customers are joined before product attributes widen the rows.
+    plan = batch.stored_star(spark, version)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "sku" in joins[0] and "customer_id" in joins[1]
+
+
 def test_refresh_publishes_complete_versions(spark, scratch_dir):
     folder = data_dir("sf0.001")
     wh = os.path.join(scratch_dir, "wh")
