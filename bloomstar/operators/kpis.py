@@ -48,7 +48,8 @@ def total_margin(fact: DataFrame) -> DataFrame:
 
 
 def order_count(fact: DataFrame) -> DataFrame:
-    return sums_and_orders(fact, []).select("order_count")
+    orders = fact.where(F.col("order_id").isNotNull()).select("order_id").repartition("order_id").distinct()
+    return orders.agg(F.count("*").alias("order_count"))
 
 
 def average_ticket(fact: DataFrame) -> DataFrame:

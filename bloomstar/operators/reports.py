@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bloomstar.functions import month_label, order_month
-from bloomstar.operators.kpis import sums_and_orders
+from bloomstar.operators.kpis import order_count, sums_and_orders
 
 VALUE_TYPE = "decimal(38,6)"
 PANELS = [
@@ -15,51 +15,62 @@ PANELS = [
 ]
 
 
-def _figure(panel: str, label: Column, value: Column, value_type: str = VALUE_TYPE) -> Column:
-    return F.struct(F.lit(panel).alias("panel"), label.cast("string").alias("label"),
-                    value.cast(value_type).alias("value"))
-
-
-def headline_panels(fact: DataFrame) -> DataFrame:
-    """The four KPI panels, with a NULL label; an empty slice gives NULL sums and ticket and a count of 0."""
-    kpis = sums_and_orders(fact, [], s=F.col("total_sales"), m=F.col("margin")).withColumnRenamed("order_count", "n")
-    ticket = F.when(F.col("n") > 0, F.col("s").cast("decimal(38,2)") / F.col("n").cast("decimal(20,0)"))
-    none = F.lit(None)
-    return kpis.select(F.inline(F.array(
-        _figure("total_sales", none, F.col("s")), _figure("total_margin", none, F.col("m")),
-        _figure("order_count", none, F.col("n")), _figure("average_ticket", none, ticket))))
-
-
-def breakdown_panels(fact: DataFrame, top_n: int = 10) -> DataFrame:
-    """The five panels with labels, from one aggregate by panel and label.
-
-    Each line counts once in each panel and is summed in its own task before
-    the shuffle.  Only customers and products are ranked; any other label is a
-    ranking of its own, so every task can drop what is not in a top ``top_n``
-    before rows move.
-    """
-    line_type = "decimal(30,2)"
-    lines = fact.select(F.inline(F.array(
-        _figure("sales_by_month", month_label(order_month("order_date")), F.col("total_sales"), line_type),
-        _figure("sales_by_channel", F.col("channel"), F.col("total_sales"), line_type),
-        _figure("margin_by_category", F.col("category"), F.col("margin"), line_type),
-        _figure("top_customers", F.col("customer_id"), F.col("total_sales"), line_type),
-        _figure("top_products", F.col("sku"), F.col("quantity"), line_type))))
-    ranked = F.col("panel").isin("top_customers", "top_products")
-    sums = lines.where(~ranked | F.col("label").isNotNull()).groupBy("panel", "label").agg(F.sum("value").alias("value"))
-    order = Window.partitionBy("panel", F.when(~ranked, F.col("label"))).orderBy(F.desc("value"), F.asc("label"))
-    return (sums.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= top_n)
-            .select("panel", "label", F.col("value").cast(VALUE_TYPE).alias("value")))
+def _figure(panel: Column, label: Column, value: Column) -> Column:
+    return F.struct(panel.alias("panel"), label.cast("string").alias("label"), value.cast(VALUE_TYPE).alias("value"))
 
 
 def dashboard_tables(fact: DataFrame, top_n: int = 10) -> DataFrame:
     """(panel, label, value) for the nine panels over ``fact`` (already sliced), reading it twice.
 
     ``fact`` needs the fact columns plus ``category``; customer attributes are
-    not used.  The average ticket is the exact decimal quotient rounded half
-    up to six places.
+    not used.  One pass counts orders, the other adds up lines.  Months,
+    channels and categories are few, so a line counts once for all of them, in
+    the cell of its combination, and panels add up cells; besides, it counts
+    for its customer and its product.
+
+    The four KPI panels have a NULL label; an empty slice gives NULL sums and
+    ticket and a count of 0.  The average ticket is the exact decimal quotient
+    rounded half up to six places.
     """
-    return headline_panels(fact).unionByName(breakdown_panels(fact, top_n))
+    none, sum_type = F.lit(None), "decimal(38,2)"
+
+    def group(kind: str, label: str, value: str, month: Column = none, category: Column = none, margin: Column = none) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(label).alias("label"), month.cast("date").alias("month"),
+                        category.cast("string").alias("category"), F.col(value).cast("decimal(30,2)").alias("value"),
+                        margin.cast("decimal(30,2)").alias("margin"))
+
+    groups = fact.select(F.inline(F.array(
+        group("cells", "channel", "total_sales", order_month("order_date"), F.col("category"), F.col("margin")),
+        group("top_customers", "customer_id", "total_sales"),
+        group("top_products", "sku", "quantity")))).groupBy("kind", "label", "month", "category").agg(
+        F.sum("value").alias("value"), F.sum("margin").alias("margin"))
+
+    def part(panel: Column, label: Column, value: Column, margin: Column = none) -> Column:
+        return F.struct(panel.alias("panel"), label.cast("string").alias("label"), value.cast(sum_type).alias("value"),
+                        margin.cast(sum_type).alias("margin"))
+
+    of_cell = F.array(
+        part(F.lit("kpis"), none, F.col("value"), F.col("margin")),
+        part(F.lit("sales_by_month"), month_label("month"), F.col("value")),
+        part(F.lit("sales_by_channel"), F.col("label"), F.col("value")),
+        part(F.lit("margin_by_category"), F.col("category"), F.col("margin")))
+    of_key = F.array(part(F.col("kind"), F.col("label"), F.col("value")))
+    parts = groups.select(F.inline(F.when(F.col("kind") == "cells", of_cell).otherwise(of_key))).unionByName(
+        order_count(fact).select(F.lit("kpis").alias("panel"), F.col("order_count").alias("n")), allowMissingColumns=True)
+
+    # Only customers and products are ranked; any other label is a ranking of
+    # its own, so every task can drop what is not in a top before rows move.
+    ranked = F.col("panel").isin("top_customers", "top_products")
+    sums = parts.where(~ranked | F.col("label").isNotNull()).groupBy("panel", "label").agg(
+        F.sum("value").alias("value"), F.sum("margin").alias("margin"), F.sum("n").alias("n"))
+    order = Window.partitionBy("panel", F.when(~ranked, F.col("label"))).orderBy(F.desc("value"), F.asc("label"))
+    best = sums.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= top_n)
+
+    ticket = F.when(F.col("n") > 0, F.col("value") / F.col("n").cast("decimal(20,0)"))
+    kpis = F.array(_figure(F.lit("total_sales"), none, F.col("value")), _figure(F.lit("total_margin"), none, F.col("margin")),
+                   _figure(F.lit("order_count"), none, F.col("n")), _figure(F.lit("average_ticket"), none, ticket))
+    return best.select(F.inline(F.when(F.col("panel") == "kpis", kpis).otherwise(
+        F.array(_figure(F.col("panel"), F.col("label"), F.col("value"))))))
 
 
 def reconcile_kpis(expected: DataFrame, published: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from bloomstar.operators import kpis, quality
 from bloomstar.operators import model as m
+from bloomstar.operators.reports import dashboard_tables
 from bloomstar.plans import jobs
 from bloomstar.sources.schemas import ORDER_LINES
 from tests.conftest import data_dir
@@ -41,6 +42,25 @@ def test_dashboard_reads_order_lines_twice(spark):
     assert "WindowGroupLimit" in plan  # tasks drop what cannot be in a top ten before rows move
 
 
+def test_dashboard_counts_a_line_once_for_month_channel_and_category(spark):
+    fact = spark.createDataFrame([("O1", "C1", "S1", 2, "web"), ("O1", None, "S2", 1, "store")],
+                                 "order_id string, customer_id string, sku string, quantity int, channel string").select(
+        "*", F.lit("Gift Set").alias("category"), F.lit("2024-03-07").cast("date").alias("order_date"),
+        F.col("quantity").cast("decimal(29,2)").alias("total_sales"), F.lit(1).cast("decimal(30,2)").alias("margin"))
+    def figures(rows):
+        return {(r.panel, r.label): r.value and float(r.value) for r in dashboard_tables(rows).collect()}
+
+    kpis_of_none = {("total_sales", None): None, ("total_margin", None): None, ("order_count", None): 0, ("average_ticket", None): None}
+    assert figures(fact.where("quantity > 5")) == kpis_of_none
+    assert figures(fact) == {
+        ("total_sales", None): 3, ("total_margin", None): 2, ("order_count", None): 1, ("average_ticket", None): 3,
+        ("sales_by_month", "2024-03"): 3, ("sales_by_channel", "web"): 2, ("sales_by_channel", "store"): 1,
+        ("margin_by_category", "Gift Set"): 2, ("top_customers", "C1"): 2, ("top_products", "S1"): 2, ("top_products", "S2"): 1}
+    plan = dashboard_tables(fact)._jdf.queryExecution().optimizedPlan().toString()
+    per_line = [line for line in plan.splitlines() if "Generate inline" in line][-1]
+    assert per_line.count("kind,") == 3  # cell, customer and product
+
+
 def small_exports(spark):
     lines = spark.createDataFrame([("O1", "C1", "S1", 1, None, "2024-03-07", "web")], ORDER_LINES)
     return lines, spark.createDataFrame([("C1",)], "customer_id string"), spark.createDataFrame(
